@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.calendar import add_calendar_parts, add_holiday_flag
@@ -103,18 +103,20 @@ def write_enriched_purchases(enriched: DataFrame, path: str) -> None:
     enriched.write.mode("overwrite").parquet(path)
 
 
-PURCHASE_CHECKS = [
-    ("missing_sold_at", F.col("sold_at").isNull()),
-    ("missing_price", F.col("price").isNull()),
-    ("negative_price", F.col("price") < 0),
-    ("freight_below_price", F.col("price_with_freight") < F.col("price")),
-]
+def purchase_checks() -> list[tuple[str, Column]]:
+    """The named row checks a purchase must pass to feed the revenue series."""
+    return [
+        ("missing_sold_at", F.col("sold_at").isNull()),
+        ("missing_price", F.col("price").isNull()),
+        ("negative_price", F.col("price") < 0),
+        ("freight_below_price", F.col("price_with_freight") < F.col("price")),
+    ]
 
 
 def failed_checks(purchases: DataFrame) -> DataFrame:
     """One row per (purchase row, failed check): purchase_id, source_file,
     sheet_row and check_name."""
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in PURCHASE_CHECKS])
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in purchase_checks()])
     flagged = purchases.select(
         "purchase_id", "source_file", "sheet_row",
         F.filter(names, lambda x: x.isNotNull()).alias("__failed"),
@@ -127,7 +129,7 @@ def failed_checks(purchases: DataFrame) -> DataFrame:
 def passing_rows(purchases: DataFrame) -> DataFrame:
     """The purchase rows that pass every check, unchanged."""
     ok = F.lit(True)
-    for _, cond in PURCHASE_CHECKS:
+    for _, cond in purchase_checks():
         ok = ok & ~F.coalesce(cond, F.lit(False))
     return purchases.where(ok)
 

@@ -35,3 +35,16 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work folder for one job run."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the functions of a module to Python workers by value.
+
+    Pandas functions run in executor Python processes; pickling their module
+    by value means the executors do not need this package installed (it can
+    still be shipped with ``--py-files`` instead)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
