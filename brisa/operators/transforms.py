@@ -21,8 +21,8 @@ from brisa.operators.relational import q
 from brisa.session import work_dir
 
 GRID = 33
-ROUNDS = 5
-START = (-20.0, 20.0)
+ROUNDS = 6
+START = (-100.0, 100.0)
 TINY = 1e-12
 
 
@@ -124,11 +124,12 @@ def fit_power_lambda(
         )
         lam = F.col("__lo") + F.col("__i") * F.col("__step")
         scored = cand.groupBy(*keys, "__i").agg(F.var_pop(g(F.col("__x"), lam)).alias("__v"))
+        finite = ~F.isnan(F.col("__v")) & (F.col("__v") < F.lit(float("inf")))
         ll = F.when(
-            F.col("__v") > 0,
+            finite & (F.col("__v") > 0),
             -F.col("n") / 2.0 * F.log(F.col("__v")) + (lam - 1.0) * F.col("__j"),
         )
-        ll = F.coalesce(ll, F.lit(float("-inf")))
+        ll = F.when(F.isnan(ll), F.lit(float("-inf"))).otherwise(F.coalesce(ll, F.lit(float("-inf"))))
         staged = scored.groupBy(*keys).agg(
             F.sort_array(F.collect_list(F.struct(F.col("__i"), ll.alias("ll")))).alias("__lls"),
             F.max_by(F.col("__i"), F.struct(ll, -F.col("__i"))).alias("__bi"),

@@ -70,3 +70,28 @@ def holdout_metrics(daily: DataFrame, by: tuple[str, ...] = (), test_days: int =
 
 def forecast_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return holdout_metrics(daily_revenue(spark, folder))
+
+
+def baseline_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the four-stage baseline pipeline on the daily revenue table, save
+    it, load it back and report, per feature, its lambda and the prediction
+    the loaded model gives on the daily rows."""
+    from pyspark.ml import PipelineModel
+
+    from brisa.operators.model import baseline_pipeline
+    from brisa.session import fresh_path
+
+    daily = daily_revenue(spark, folder)
+    fitted = baseline_pipeline().fit(daily)
+    path = fresh_path(spark, "baseline-model")
+    fitted.write().overwrite().save(path)
+    model = PipelineModel.load(path)
+    scored = model.transform(daily)
+    prediction = scored.agg(F.max("prediction").alias("prediction"))
+    lambdas = spark.createDataFrame(model.stages[2].fitted(), "feature string, lambda double")
+    one = F.lit(1).alias("__one")
+    return (
+        lambdas.select("*", one)
+        .join(F.broadcast(prediction.select("*", one)), "__one")
+        .select("feature", "lambda", "prediction")
+    )

@@ -158,3 +158,44 @@ def standard_scale_listings(spark: SparkSession, folder: str) -> DataFrame:
     df = listings(spark, folder).where(F.col("room_type").isNotNull())
     scaled = standard_scale(df, list(SCALED), by=["room_type"], prefix="z_")
     return scaled.select("id", "room_type", *[f"z_{c}" for c in SCALED])
+
+
+CATEGORY_NUMERIC = (
+    "accommodates", "bathrooms", "bedrooms", "beds", "price", "minimum_nights", "latitude", "longitude",
+)
+
+
+def yeo_johnson_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each numeric listing column Yeo-Johnson transformed with its own
+    maximum-likelihood lambda and standardised; one row per listing and column."""
+    from brisa.operators.transforms import power_transform, unpivot_numeric
+
+    long = unpivot_numeric(listings(spark, folder), ["id"], list(SCALED))
+    out = power_transform(long, ["column_name"], "value")
+    return out.select("id", "column_name", "value", "transformed", "lambda")
+
+
+def _category_transformed(spark: SparkSession, folder: str) -> DataFrame:
+    from brisa.operators.transforms import power_transform, unpivot_numeric
+
+    df = listings(spark, folder).where(F.col("room_type").isNotNull())
+    long = unpivot_numeric(df, ["room_type"], list(CATEGORY_NUMERIC)).where(F.col("value").isNotNull())
+    return power_transform(long, ["room_type", "column_name"], "value")
+
+
+def category_boxplots(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot statistics per room type and numeric column of the values
+    transformed with a lambda fitted on that room type alone."""
+    t = _category_transformed(spark, folder)
+    by = ["room_type", "column_name"]
+    stats = profile.boxplot_stats(t, "transformed", by)
+    lam = t.groupBy(*by).agg(F.first("lambda").alias("lambda"))
+    return stats.join(lam, by).select(
+        *by, "lambda", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers"
+    )
+
+
+def category_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-bin histogram per room type and numeric column of the transformed values."""
+    t = _category_transformed(spark, folder)
+    return profile.histogram(t, "transformed", 10, by=["room_type", "column_name"])
