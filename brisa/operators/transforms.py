@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from brisa.operators.relational import q
 from brisa.session import work_dir
 
-GRID = 33
-ROUNDS = 6
+GRID = 65
+ROUNDS = 4
 START = (-100.0, 100.0)
 TINY = 1e-12
+# Parameter tables up to this many groups are kept as local tables.
+INLINE_GROUPS = 10_000
 
 
 def standard_scale(
@@ -80,13 +82,21 @@ def _jacobian(x: Column, method: str) -> Column:
 
 
 def _materialise(params: DataFrame) -> DataFrame:
-    """Checkpoint one round's per-group parameters (one small row per group)
-    to the shared checkpoint folder, cutting the plan between rounds.  The
-    rows are cached first so the checkpoint does not recompute the round."""
+    """Fix one round's per-group parameters (one small row per group) and cut
+    the plan between rounds.
+
+    Up to ``INLINE_GROUPS`` groups the rows come back as a local table that
+    later rounds broadcast; beyond that size they are checkpointed to the
+    shared checkpoint folder instead.  The rows are cached first so neither
+    path recomputes the round."""
     cached = params.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
+    head = cached.limit(INLINE_GROUPS + 1).collect()
+    if len(head) <= INLINE_GROUPS:
+        fixed = params.sparkSession.createDataFrame(head, params.schema)
+    else:
+        fixed = cached.checkpoint(eager=True)
     cached.unpersist()
-    return saved
+    return fixed
 
 
 def fit_power_lambda(
@@ -105,32 +115,52 @@ def fit_power_lambda(
         bad = vals.where(F.col("__x") <= 0).limit(1).count()
         if bad:
             raise ValueError("Box-Cox needs strictly positive values; filter them first")
+    # Each distinct value is scored once with its multiplicity: discrete
+    # columns (counts, halves) shrink to a handful of rows per group.  The
+    # count aggregate combines map-side before its shuffle.
+    vals = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__w"))
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    base = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(_jacobian(F.col("__x"), method)).alias("__j"),
-        (F.min("__x") == F.max("__x")).alias("__const"),
-    )
     lo, hi = START
-    params = base.withColumns({"__lo": F.lit(lo), "__step": F.lit((hi - lo) / (GRID - 1))})
-    params = _materialise(params)
-    keys = [*by, "n", "__j", "__const", "__lo", "__step"]
-    for _ in range(ROUNDS):
-        # Every value meets every candidate of its group inside the stage;
-        # the aggregate combines map-side, so only (group, candidate) rows
-        # reach the shuffle.
-        cand = _attach(vals, params.select(*keys), by).select(
-            *keys, "__x", F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("__i")
-        )
+    candidates = F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("__i")
+    w = F.col("__w")
+    params = None
+    for r in range(ROUNDS):
+        # Every distinct value meets every candidate of its group inside the
+        # stage; the aggregate combines map-side, so only (group, candidate)
+        # rows reach the shuffle.  The first round shares one grid for all
+        # groups and also counts the group; later rounds join each group's
+        # interval.
+        if r == 0:
+            cand = vals.select(
+                *by, "__x", "__w", F.lit(lo).alias("__lo"), F.lit((hi - lo) / (GRID - 1)).alias("__step"),
+                candidates,
+            )
+            carried = [
+                F.sum(w).alias("n"),
+                F.sum(w * _jacobian(F.col("__x"), method)).alias("__j"),
+                (F.min("__x") == F.max("__x")).alias("__const"),
+            ]
+        else:
+            keys = [*by, "n", "__j", "__const", "__lo", "__step"]
+            cand = _attach(vals, params.select(*keys), by).select(*keys, "__x", "__w", candidates)
+            carried = [F.first(c).alias(c) for c in ("n", "__j", "__const")]
         lam = F.col("__lo") + F.col("__i") * F.col("__step")
-        scored = cand.groupBy(*keys, "__i").agg(F.var_pop(g(F.col("__x"), lam)).alias("__v"))
+        gx = g(F.col("__x"), lam)
+        scored = cand.groupBy(*by, "__lo", "__step", "__i").agg(
+            F.sum(w * gx).alias("__s1"), F.sum(w * gx * gx).alias("__s2"), *carried
+        )
+        mean_g = F.col("__s1") / F.col("n")
+        scored = scored.withColumn("__v", F.col("__s2") / F.col("n") - mean_g * mean_g)
         finite = ~F.isnan(F.col("__v")) & (F.col("__v") < F.lit(float("inf")))
         ll = F.when(
             finite & (F.col("__v") > 0),
             -F.col("n") / 2.0 * F.log(F.col("__v")) + (lam - 1.0) * F.col("__j"),
         )
         ll = F.when(F.isnan(ll), F.lit(float("-inf"))).otherwise(F.coalesce(ll, F.lit(float("-inf"))))
-        staged = scored.groupBy(*keys).agg(
+        staged = scored.groupBy(*by, "__lo", "__step").agg(
+            F.first("n").alias("n"),
+            F.first("__j").alias("__j"),
+            F.first("__const").alias("__const"),
             F.sort_array(F.collect_list(F.struct(F.col("__i"), ll.alias("ll")))).alias("__lls"),
             F.max_by(F.col("__i"), F.struct(ll, -F.col("__i"))).alias("__bi"),
         )
@@ -157,9 +187,8 @@ def fit_power_lambda(
     interior = (F.col("__bi") > 0) & (F.col("__bi") < GRID - 1) & (denom < 0)
     shift = F.when(interior, s * (a - c) / (2 * denom)).otherwise(F.lit(0.0))
     lam = F.when(F.col("__const"), F.lit(1.0)).otherwise(F.col("__c") + shift)
-    out = _materialise(params.select(*by, "n", lam.alias("lambda")))
     vals.unpersist()
-    return out
+    return params.select(*by, "n", lam.alias("lambda"))
 
 
 def power_transform(
