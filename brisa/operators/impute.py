@@ -104,14 +104,43 @@ def fill_group_mean(df: DataFrame, col: str, levels: Sequence[Sequence[str]]) ->
 
     Each level's mean is taken over the values as they stand after the
     previous levels' fills.  A row with a null key skips that level; known
-    values are never changed."""
-    out = df
-    for i, keys in enumerate(levels):
+    values are never changed.  Later levels must group by a subset of the
+    first level's keys (e.g. (room type, neighbourhood) then room type).
+
+    The table is scanned once: per finest group it keeps the sum and count
+    of known values and the number of nulls; every level is then solved on
+    that small table, and one fill value per finest group is joined back.
+    """
+    finest = list(levels[0])
+    for keys in levels[1:]:
+        if not set(keys) <= set(finest):
+            raise ValueError("later levels must use a subset of the first level's keys")
+    v = F.col(col)
+    stats = df.groupBy(*finest).agg(
+        F.sum(v).alias("__s"), F.count(v).alias("__k"), F.count_if(v.isNull()).alias("__m")
+    ).withColumn("__fill", F.lit(None).cast("double"))
+    for keys in levels:
         keys = list(keys)
-        name = f"__mean{i}"
-        means = out.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.avg(col).alias(name))
+        known = F.lit(True)
         for k in keys:
-            means = means.where(F.col(k).isNotNull())
-        out = out.join(means, keys, "left").withColumn(col, F.coalesce(F.col(col), F.col(name)))
-        out = out.select(*[q(c) for c in df.columns])
-    return out
+            known = known & F.col(k).isNotNull()
+        means = (
+            stats.where(known & (F.col("__k") > 0))
+            .groupBy(*keys)
+            .agg((F.sum("__s") / F.sum("__k")).alias("__mean"))
+        )
+        joined = stats.join(means, keys, "left")
+        fills = known & (F.col("__m") > 0) & F.col("__fill").isNull() & F.col("__mean").isNotNull()
+        stats = joined.select(
+            *finest,
+            F.when(fills, F.col("__s") + F.col("__m") * F.col("__mean")).otherwise(F.col("__s")).alias("__s"),
+            F.when(fills, F.col("__k") + F.col("__m")).otherwise(F.col("__k")).alias("__k"),
+            F.col("__m"),
+            F.when(fills, F.col("__mean")).otherwise(F.col("__fill")).alias("__fill"),
+        )
+    fill = stats.select(*[F.col(k).alias(f"__g_{k}") for k in finest], "__fill").where(F.col("__fill").isNotNull())
+    cond = F.lit(True)
+    for k in finest:
+        cond = cond & q(k).eqNullSafe(F.col(f"__g_{k}"))
+    out = df.join(fill, cond, "left").withColumn(col, F.coalesce(v, F.col("__fill")))
+    return out.select(*[q(c) for c in df.columns])

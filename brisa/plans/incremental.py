@@ -94,4 +94,4 @@ def daily_sales_incremental_refresh(spark: SparkSession, folder: str) -> DataFra
     table = DailyTable(spark, fresh_path(spark, "daily-incremental"))
     table.build(purchases.where(F.col("loaded_at") < cutoff), "load-initial")
     table.apply(purchases.where(F.col("loaded_at") >= cutoff), f"load-{CUTOFF:%Y%m%d}")
-    return table.read().orderBy("day")
+    return table.read()

@@ -39,8 +39,11 @@ def daily_sales_frame(purchases: DataFrame) -> DataFrame:
 
 
 def daily_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecast-ready daily revenue table of a data folder."""
-    return daily_sales_frame(read_table(spark, folder, PURCHASES)).orderBy("day")
+    """The forecast-ready daily revenue table of a data folder.
+
+    One series leaves the window in a single partition already in day order,
+    so no final sort is added; writers sort when they need to."""
+    return daily_sales_frame(read_table(spark, folder, PURCHASES))
 
 
 def write_daily_sales(daily: DataFrame, path: str) -> None:
