@@ -202,6 +202,22 @@ def group_modes(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFr
     return best.select(*by, "column_name", "__b.mode_value", F.col("__b.n_mode").cast("long").alias("n_mode"))
 
 
+def column_mode(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Most frequent non-null value of ``col`` per group, the smallest on a tie.
+
+    Rows ``(*by, mode, n_mode)``; works for any orderable type.  Values are
+    counted with a map-side combined aggregate, then each group keeps the
+    value with the largest count (smallest value first among equals)."""
+    by = list(by)
+    x = q(col)
+    counts = df.where(x.isNotNull()).groupBy(*[q(b).alias(b) for b in by], x.alias("__v")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    pick = F.min_by(F.struct("__v", "__n"), F.struct(-F.col("__n"), F.col("__v")))
+    best = counts.groupBy(*by).agg(pick.alias("__b"))
+    return best.select(*by, F.col("__b.__v").alias("mode"), F.col("__b.__n").alias("n_mode"))
+
+
 def _bounds(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     x = q(col)
     lo, hi = F.min(x), F.max(x)

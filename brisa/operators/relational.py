@@ -124,3 +124,21 @@ def patch_update(base: DataFrame, patch: DataFrame, key: str, cols: Sequence[str
             for c in base.columns
         ]
     )
+
+
+def sort_rows(
+    df: DataFrame, cols: Sequence[str], ascending: bool = False, tie_break: Sequence[str] = ()
+) -> DataFrame:
+    """Rows ordered by ``cols`` (descending by default, nulls last), then by
+    ``tie_break`` ascending so equal keys come out in a fixed order.  Spark
+    range-partitions the sort, so no task holds the whole table."""
+    order = [q(c).asc_nulls_last() if ascending else q(c).desc_nulls_last() for c in cols]
+    return df.orderBy(*order, *[q(c).asc_nulls_first() for c in tie_break])
+
+
+def top_k(df: DataFrame, col: str, k: int = 5, tie_break: Sequence[str] = ()) -> DataFrame:
+    """The ``k`` rows with the largest ``col`` (nulls last), ties by ``tie_break``.
+
+    Planned as a take-ordered: each partition keeps its own top ``k`` and only
+    those rows reach the final merge."""
+    return sort_rows(df, [col], ascending=False, tie_break=tie_break).limit(k)
