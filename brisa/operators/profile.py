@@ -12,18 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brisa.operators.relational import q
+from brisa.operators.relational import q, with_scalars
 
 DESCRIBE_PERCENTILES = (0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
 
 
-def _with_row(df: DataFrame, row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table (a global aggregate) to every row
-    of ``df``; the single row is broadcast on a constant key."""
-    one = F.lit(1).alias("__one")
-    return df.select("*", one).join(F.broadcast(row.select("*", one)), "__one").drop("__one")
-
-
 def value_counts(df: DataFrame, col: str, name: str = "n_rows") -> DataFrame:
     """Rows per non-null value, most frequent first, ties by value."""
     return (
@@ -39,12 +32,12 @@ def value_shares(df: DataFrame, col: str, name: str = "n_rows", share: str = "sh
 
     The share is taken over the aggregated table (one row per distinct value),
     never over the raw rows."""
-    present = df.where(q(col).isNotNull())
-    counts = present.groupBy(q(col).alias(col)).agg(F.count(F.lit(1)).alias(name))
-    # The total is a one-row aggregate (partial counts per task, then one row),
-    # broadcast back, so a high-cardinality column never funnels into one task.
-    total = present.agg(F.count(F.lit(1)).alias("__total"))
-    return _with_row(counts, total).withColumn(share, F.col(name) / F.col("__total")).drop("__total")
+    counts = df.where(q(col).isNotNull()).groupBy(q(col).alias(col)).agg(F.count(F.lit(1)).alias(name))
+    # The total is a scalar subquery over the per-value counts (partial sums
+    # per task, then one value), so a high-cardinality column never funnels
+    # into one task.
+    total = counts.agg(F.sum(name)).scalar()
+    return counts.withColumn(share, F.col(name) / total)
 
 
 def repeated_keys(df: DataFrame, key: str, name: str = "n_rows") -> DataFrame:
@@ -242,7 +235,7 @@ def histogram(
         F.when(F.col("__lo") == F.col("__hi"), F.col("__hi") + 0.5).otherwise(F.col("__hi")).alias("__hi"),
     ).withColumn("__w", (F.col("__hi") - F.col("__lo")) / bins)
     vals = df.where(x.isNotNull()).select(*by, x.alias("__x"))
-    binned = vals.join(b, by, "inner") if by else _with_row(vals, b)
+    binned = vals.join(b, by, "inner") if by else with_scalars(vals, b)
     idx = F.least(F.floor((F.col("__x") - F.col("__lo")) / F.col("__w")).cast("int") + 1, F.lit(bins))
     idx = F.greatest(idx, F.lit(1))
     counts = binned.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
@@ -291,14 +284,14 @@ def boxplot_stats(df: DataFrame, col: str, by: Sequence[str] = (), whisker: floa
     fences = quartile_fences(df, col, by, whisker)
     vals = df.where(x.isNotNull()).select(*by, x.alias("__x"))
     bounds = fences.select(*by, "lower_fence", "upper_fence")
-    joined = vals.join(bounds, by, "inner") if by else _with_row(vals, bounds)
+    joined = vals.join(bounds, by, "inner") if by else with_scalars(vals, bounds)
     inside = (F.col("__x") >= F.col("lower_fence")) & (F.col("__x") <= F.col("upper_fence"))
     ends = joined.groupBy(*by).agg(
         F.min(F.when(inside, F.col("__x"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("__x"))).alias("upper_whisker"),
         F.count_if(~inside).alias("n_outliers"),
     )
-    out = fences.join(ends, by, "inner") if by else _with_row(fences, ends)
+    out = fences.join(ends, by, "inner") if by else with_scalars(fences, ends)
     return out.select(
         *by, "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
         F.col("n_outliers").cast("long").alias("n_outliers"),

@@ -75,6 +75,15 @@ def conditional_assign(df: DataFrame, mask: Column, values: Mapping[str, Any]) -
     )
 
 
+def with_scalars(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Attach every column of a one-row table (a global aggregate) to each row.
+
+    Each column becomes a scalar subquery; Catalyst merges subqueries over the
+    same plan, so the row is computed once and reaches the tasks as values,
+    with no join and no shuffle of ``df``.  An empty table gives nulls."""
+    return df.withColumns({c: row.select(q(c)).scalar() for c in row.columns})
+
+
 def keyed_join(
     left: DataFrame,
     right: DataFrame,

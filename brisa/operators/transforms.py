@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brisa.operators.relational import q
+from brisa.operators.relational import q, with_scalars
 from brisa.session import work_dir
 
 GRID = 65
@@ -51,12 +51,10 @@ def standard_scale(
 def _attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
     """Join one-row-per-group statistics back to the rows.
 
-    With no group key the statistics are a single row, which is broadcast."""
+    With no group key the statistics are a single row, attached as scalars."""
     if by:
         return df.join(per_group, list(by), "left")
-    one = F.lit(1).alias("__one")
-    joined = df.select("*", one).join(F.broadcast(per_group.select("*", one)), "__one", "left")
-    return joined.drop("__one")
+    return with_scalars(df, per_group)
 
 
 def yeo_johnson(x: Column, lam: Column) -> Column:

@@ -41,12 +41,10 @@ def frequent_values(df: DataFrame, col: str, min_share: float, count_name: str =
 
     Counting is a hash aggregate combined map-side, so a value holding a
     third of the rows costs one partial count per partition; the total is a
-    one-row aggregate broadcast to the counts."""
+    scalar subquery (one partial count per task, then one value)."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    one = F.lit(1).alias("__one")
-    joined = counts.select("*", one).join(F.broadcast(total.select("*", one)), "__one")
-    return joined.where(F.col(count_name) >= F.col("__total") * min_share).select(col, count_name)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col(count_name) >= total * min_share).select(col, count_name)
 
 
 def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:

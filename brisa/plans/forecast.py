@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brisa.operators.relational import with_scalars
 from brisa.plans.series import daily_revenue
 
 HORIZON = 60
@@ -89,9 +90,4 @@ def baseline_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     scored = model.transform(daily)
     prediction = scored.agg(F.max("prediction").alias("prediction"))
     lambdas = spark.createDataFrame(model.stages[2].fitted(), "feature string, lambda double")
-    one = F.lit(1).alias("__one")
-    return (
-        lambdas.select("*", one)
-        .join(F.broadcast(prediction.select("*", one)), "__one")
-        .select("feature", "lambda", "prediction")
-    )
+    return with_scalars(lambdas, prediction).select("feature", "lambda", "prediction")

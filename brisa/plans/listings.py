@@ -46,6 +46,38 @@ def clean_listings(spark: SparkSession, folder: str) -> DataFrame:
     return clean_listings_frame(listings(spark, folder), read_table(spark, folder, REVIEWS))
 
 
+def latest_reviews(reviews: DataFrame) -> DataFrame:
+    """One review summary per listing id: the newest export, ties broken by
+    the larger review count and then the higher rating (nulls lose)."""
+    newest = F.max_by(
+        F.struct("number_of_reviews", "review_scores_rating"),
+        F.struct("snapshot_at", "number_of_reviews", "review_scores_rating"),
+    )
+    picked = reviews.where(F.col("id").isNotNull()).groupBy("id").agg(newest.alias("__r"))
+    return picked.select("id", "__r.number_of_reviews", "__r.review_scores_rating")
+
+
+def listing_reviews_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Review activity per neighbourhood after the listing repair.
+
+    Every repaired listing is kept (left join) and meets at most one review
+    summary, its newest export, so a listing exported twice counts once.  Per
+    neighbourhood: listings, listings with at least one review, total reviews,
+    mean rating and mean (repaired) price.  Both sides shuffle on the listing
+    id; the per-neighbourhood aggregate combines map-side, so the two largest
+    neighbourhoods add no hot task."""
+    repaired = repair_listings(listings(spark, folder)).where(F.col("neighbourhood").isNotNull())
+    summary = latest_reviews(read_table(spark, folder, REVIEWS))
+    joined = repaired.select("id", "neighbourhood", "price").join(summary, "id", "left")
+    return joined.groupBy("neighbourhood").agg(
+        F.count(F.lit(1)).alias("n_listings"),
+        F.count_if(F.col("number_of_reviews") > 0).alias("n_reviewed"),
+        F.coalesce(F.sum("number_of_reviews"), F.lit(0)).alias("total_reviews"),
+        F.avg("review_scores_rating").alias("mean_rating"),
+        F.avg("price").alias("mean_price"),
+    )
+
+
 def clean_listings_files(
     spark: SparkSession, listings_path: str, reviews_path: str, out_path: str, sep: str = ","
 ) -> DataFrame:

@@ -262,6 +262,27 @@ def daily_sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_sales_by_department_group(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table per department group, many series at once.
+
+    Departments with more than 4% of the rows keep their name and the rest,
+    null included, form ``Outros`` (the short list of common departments is
+    broadcast).  Each group is one series over its own date span with the
+    2/3/5/7-day moving means and lags, the weekday and the holiday flag.
+    Raw rows are summed per group and day before the shuffle, so a group that
+    holds most sales still sends one row per day."""
+    p = collapse_rare(read_table(spark, folder, PURCHASES), "department", "department_group")
+    by = ("department_group",)
+    daily = resample_daily(p, "sold_at", "price", by=by, out_col="price")
+    feats = window_features(daily, "price", FEATURE_SIZES, FEATURE_SIZES, by=by)
+    out = add_holiday_flag(feats.withColumn("day_of_week", F.weekday("day")))
+    return out.select(
+        "department_group", "day", "price",
+        *[f"price_rm_{k}" for k in FEATURE_SIZES], *[f"price_lag_{k}" for k in FEATURE_SIZES],
+        "day_of_week", "is_holiday",
+    )
+
+
 def daily_sales_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue per state code with the 7-day moving mean and lag."""
     p = read_table(spark, folder, PURCHASES).withColumn("state_code", first_token("state"))

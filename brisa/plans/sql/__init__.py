@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Sub-queries included by other files rather than jobs of their own.
-SHARED = {"repaired_listings", "daily_series", "channel_series", "state_series"}
+SHARED = {"repaired_listings", "daily_series", "channel_series", "state_series", "national_holidays"}
 
 
 def available() -> list[str]:
