@@ -36,6 +36,8 @@ def csv_scan(
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
     if schema is not None:
         text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
@@ -84,6 +86,9 @@ def csv_sink(
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        # Text is written as it is: Spark's writer would trim edge spaces.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
