@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brisa.operators.relational import q, with_scalars
@@ -140,6 +140,15 @@ def table_info(df: DataFrame) -> DataFrame:
     )
 
 
+def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Join two per-group tables on ``by``, a null key matching a null key."""
+    if not by:
+        return with_scalars(left, right)
+    keyed = right.select(*[F.col(b).alias(f"__k_{b}") for b in by], *[c for c in right.columns if c not in by])
+    cond = [left[b].eqNullSafe(keyed[f"__k_{b}"]) for b in by]
+    return left.join(keyed, cond, how).drop(*[f"__k_{b}" for b in by])
+
+
 def describe(
     df: DataFrame, col: str, by: Sequence[str] = (), percentiles: Sequence[float] = DESCRIBE_PERCENTILES,
     approx: bool = False,
@@ -147,22 +156,23 @@ def describe(
     """Count, mean, sample deviation, extremes and linearly interpolated
     percentiles (value at ``q * (n - 1)``) of a column, per ``by`` group.
 
-    ``approx=True`` uses the bounded-memory sketch instead of the exact
-    percentile, for very large groups."""
+    The exact percentiles come from :func:`exact_quantiles` (bounded memory
+    per task); ``approx=True`` returns the sketch values themselves."""
+    by = list(by)
     x = q(col)
-    pct = (
-        F.percentile_approx(x, list(percentiles), 10000)
-        if approx
-        else F.percentile(x, F.array(*[F.lit(p) for p in percentiles]))
-    )
-    agg = df.groupBy(*by).agg(
+    moments = [
         F.count(x).alias("n"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
         F.max(x).alias("max"),
-        pct.alias("__p"),
-    )
+    ]
+    if approx:
+        agg = df.groupBy(*by).agg(*moments, F.percentile_approx(x, list(percentiles), 10000).alias("__p"))
+    else:
+        base = df.groupBy(*by).agg(*moments)
+        quantiles = exact_quantiles(df, col, percentiles, by).select(*by, F.col("__q").alias("__p"))
+        agg = _join_groups(base, quantiles, by, "left")
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     return agg.select(
         *by, "n", "mean", "std", "min",
@@ -250,14 +260,102 @@ def histogram(
     )
 
 
+# Accuracy of the sketch that brackets each quantile's rank; a bracket holds
+# about 6 / accuracy of its group's rows.
+QUANTILE_SKETCH_ACCURACY = 100_000
+
+
+def exact_quantiles(
+    df: DataFrame, col: str, probs: Sequence[float], by: Sequence[str] = (),
+    accuracy: int = QUANTILE_SKETCH_ACCURACY,
+) -> DataFrame:
+    """Per group: ``n`` and ``__q``, the exact quantiles of ``col`` in the
+    order of ``probs``, each linearly interpolated at rank ``p * (n - 1)``.
+
+    Two aggregates, both combined map-side, so no task ever holds a whole
+    group, however large:
+
+    1. per group the row count, extremes and a bounded-memory sketch whose
+       values at ``p -/+ 3 / accuracy`` bracket the two rows around the rank;
+    2. per group and quantile, the rows below and above the bracket are
+       counted (with the value nearest to it) and the rows inside it are
+       counted per distinct value.
+
+    The bracket holds a small share of the group, so running counts over it
+    locate the exact order statistics; a rank just outside an edge (small
+    groups, where the sketch is exact) takes the nearest value beyond it."""
+    by = list(by)
+    probs = [float(p) for p in probs]
+    k = len(probs)
+    margin = 3.0 / accuracy
+    lo_p = [max(0.0, p - margin) for p in probs]
+    hi_p = [min(1.0, p + margin) for p in probs]
+    x = F.col("__x")
+    vals = df.where(q(col).isNotNull()).select(*[q(b).alias(b) for b in by], q(col).cast("double").alias("__x"))
+    stats = vals.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min(x).alias("__min"),
+        F.max(x).alias("__max"),
+        F.percentile_approx(x, lo_p + hi_p, accuracy).alias("__s"),
+    )
+    brackets = stats.select(
+        *by,
+        "__n",
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("i"),
+                    (F.col("__min") if lo_p[i] == 0.0 else F.col("__s")[i]).alias("a"),
+                    (F.col("__max") if hi_p[i] == 1.0 else F.col("__s")[k + i]).alias("b"),
+                )
+                for i in range(k)
+            ]
+        ).alias("__br"),
+    )
+    joined = _join_groups(vals, brackets, by, "inner")
+    # Per row and quantile: below the bracket (kind 0), inside it (kind 1, keyed
+    # by value) or above it (kind 2).  Below and above collapse to one row
+    # each, keeping the nearest value to the bracket for a rank at its edge.
+    marks = F.transform(
+        "__br",
+        lambda r: F.struct(
+            r["i"].alias("i"),
+            F.when(x < r["a"], 0).when(x <= r["b"], 1).otherwise(2).alias("kind"),
+            F.when((x >= r["a"]) & (x <= r["b"]), x).alias("v"),
+        ),
+    )
+    counts = joined.select(*by, "__n", "__x", F.explode(marks).alias("__m")).groupBy(
+        *by, "__n", F.col("__m.i").alias("__i"), F.col("__m.kind").alias("__kind"), F.col("__m.v").alias("__v")
+    ).agg(F.count(F.lit(1)).alias("__c"), F.max(x).alias("__hi"), F.min(x).alias("__lo"))
+    w = Window.partitionBy(*by, "__i").orderBy("__kind", "__v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ends = counts.withColumn("__end", F.sum("__c").over(w))
+    h = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("__i") + 1) * (F.col("__n") - 1)
+    r0, r1 = F.floor(h), F.ceil(h)
+    start = F.col("__end") - F.col("__c")
+    kind = F.col("__kind")
+
+    def at(r: Column) -> Column:
+        return (
+            F.when((kind == 1) & (start <= r) & (r < F.col("__end")), F.col("__v"))
+            .when((kind == 0) & (r == F.col("__end") - 1), F.col("__hi"))
+            .when((kind == 2) & (r == start), F.col("__lo"))
+        )
+
+    picked = ends.groupBy(*by, "__n", "__i").agg(
+        F.max(at(r0)).alias("__v0"), F.max(at(r1)).alias("__v1"), F.first(h).alias("__h")
+    )
+    value = F.col("__v0") + (F.col("__h") - F.floor(F.col("__h"))) * (F.col("__v1") - F.col("__v0"))
+    return picked.groupBy(*by, F.col("__n").alias("n")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("__i"), value.alias("q")))).alias("__q")
+    ).select(*by, "n", F.transform("__q", lambda e: e["q"]).alias("__q"))
+
+
 def quartile_fences(df: DataFrame, col: str, by: Sequence[str] = (), whisker: float = 1.5) -> DataFrame:
     """Per group: n, q1, median, q3 (linear interpolation), iqr and the
-    ``whisker * iqr`` fences, from one exact percentile aggregate."""
-    x = q(col)
-    stats = df.where(x.isNotNull()).groupBy(*by).agg(
-        F.count(x).alias("n"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
-    )
+    ``whisker * iqr`` fences, from the exact quantiles."""
+    stats = exact_quantiles(df, col, (0.25, 0.5, 0.75), by)
     return stats.select(
         *by,
         "n",
