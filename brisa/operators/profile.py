@@ -152,12 +152,16 @@ def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str)
 def describe(
     df: DataFrame, col: str, by: Sequence[str] = (), percentiles: Sequence[float] = DESCRIBE_PERCENTILES,
     approx: bool = False,
+    small_groups: bool = False,
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and linearly interpolated
     percentiles (value at ``q * (n - 1)``) of a column, per ``by`` group.
 
     The exact percentiles come from :func:`exact_quantiles` (bounded memory
-    per task); ``approx=True`` returns the sketch values themselves."""
+    per task); ``approx=True`` returns the sketch values themselves.
+    ``small_groups=True`` is for groups bounded by construction, such as a
+    daily series: one aggregate keeps each group's values and needs no
+    second pass."""
     by = list(by)
     x = q(col)
     moments = [
@@ -169,6 +173,8 @@ def describe(
     ]
     if approx:
         agg = df.groupBy(*by).agg(*moments, F.percentile_approx(x, list(percentiles), 10000).alias("__p"))
+    elif small_groups:
+        agg = df.groupBy(*by).agg(*moments, F.percentile(x, F.array(*[F.lit(p) for p in percentiles])).alias("__p"))
     else:
         base = df.groupBy(*by).agg(*moments)
         quantiles = exact_quantiles(df, col, percentiles, by).select(*by, F.col("__q").alias("__p"))

@@ -59,7 +59,9 @@ def adf_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.describe(daily_revenue(spark, folder), "price")
+    """Summary statistics of daily revenue; the series has one row per day,
+    so its percentiles are taken in one aggregate."""
+    return profile.describe(daily_revenue(spark, folder), "price", small_groups=True)
 
 
 def daily_revenue_histogram(spark: SparkSession, folder: str) -> DataFrame:

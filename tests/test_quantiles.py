@@ -41,3 +41,17 @@ def test_exact_quantiles_without_groups(spark, rows):
     vs = np.array([v for _, v in rows if v is not None])
     assert row["n"] == len(vs)
     assert np.allclose(row["__q"], np.quantile(vs, [0.25, 0.5, 0.75], method="linear"), rtol=1e-12)
+
+
+def test_describe_paths_agree(spark, rows):
+    from brisa.operators.profile import describe
+
+    df = spark.createDataFrame(rows, "g string, v double")
+    bracketed = sorted(describe(df, "v", ["g"]).collect(), key=lambda r: str(r["g"]))
+    in_memory = sorted(describe(df, "v", ["g"], small_groups=True).collect(), key=lambda r: str(r["g"]))
+    assert len(bracketed) == len(in_memory)
+    for a, b in zip(bracketed, in_memory):
+        assert a["g"] == b["g"] and a["n"] == b["n"]
+        for c in a.asDict():
+            if c != "g" and a[c] is not None:
+                assert a[c] == pytest.approx(b[c], rel=1e-12, abs=1e-12), (a["g"], c)
