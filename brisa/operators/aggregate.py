@@ -5,9 +5,9 @@ callable, or a per-column mapping of those, applied per group of ``by``.  Rows
 with a null key are dropped first, as grouping tools that key an index do.
 Every aggregate here is decomposable or runs on Spark's partial aggregation:
 counts, sums and moments combine map-side; ``nunique`` becomes Spark's
-two-level distinct aggregate; the exact median keeps one count per distinct
-value of a group (``approx=True`` swaps in the bounded-memory sketch for
-groups with very many distinct values).
+two-level distinct aggregate; the exact median is found from sketch-bracketed
+ranks (``profile.exact_quantiles``), so no task holds a whole group
+(``approx=True`` returns the sketch value instead).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brisa.operators.profile import exact_quantiles, join_groups
 from brisa.operators.relational import q
 
 Agg = str | Callable[[Column], Column]
@@ -36,7 +37,7 @@ def _named(name: str, c: Column, approx: bool) -> Column:
     if name == "mean":
         return F.avg(c)
     if name == "median":
-        return F.percentile_approx(c, 0.5, MEDIAN_ACCURACY) if approx else F.percentile(c, 0.5)
+        return F.percentile_approx(c, 0.5, MEDIAN_ACCURACY)
     if name == "min":
         return F.min(c)
     if name == "max":
@@ -78,16 +79,28 @@ def group_aggregate(
         names = [aggs] if isinstance(aggs, str) or callable(aggs) else list(aggs)
         targets = list(cols) if cols is not None else [c for c in df.columns if c not in by]
         plan = {c: names for c in targets}
-    exprs = []
-    for c, names in plan.items():
-        for a in names:
-            expr = _named(a, q(c), approx) if isinstance(a, str) else a(q(c))
-            out = c if len(names) == 1 and c not in by else f"{c}_{_label(a)}"
-            exprs.append(expr.alias(out))
     keep = F.lit(True)
     for b in by:
         keep = keep & q(b).isNotNull()
-    return df.where(keep).groupBy(*[q(b).alias(b) for b in by]).agg(*exprs)
+    kept = df.where(keep)
+    exprs, medians, order = [], [], []
+    for c, names in plan.items():
+        for a in names:
+            out = c if len(names) == 1 and c not in by else f"{c}_{_label(a)}"
+            order.append(out)
+            if a == "median" and not approx:
+                medians.append((c, out))
+            else:
+                expr = _named(a, q(c), approx) if isinstance(a, str) else a(q(c))
+                exprs.append(expr.alias(out))
+    groups = kept.groupBy(*[q(b).alias(b) for b in by])
+    out_df = groups.agg(*exprs) if exprs else groups.count().drop("count")
+    # Exact medians come from bracketed ranks, so a hot group's values never
+    # meet in one task; each is a per-group table joined back.
+    for c, out in medians:
+        med = exact_quantiles(kept, c, [0.5], by).select(*by, F.col("__q")[0].alias(out))
+        out_df = join_groups(out_df, med, by, "left")
+    return out_df.select(*[q(b) for b in by], *[q(o) for o in order])
 
 
 def group_count(df: DataFrame, by: Sequence[str], col: str | None = None, name: str = "count") -> DataFrame:

@@ -140,7 +140,7 @@ def table_info(df: DataFrame) -> DataFrame:
     )
 
 
-def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str) -> DataFrame:
     """Join two per-group tables on ``by``, a null key matching a null key."""
     if not by:
         return with_scalars(left, right)
@@ -178,7 +178,7 @@ def describe(
     else:
         base = df.groupBy(*by).agg(*moments)
         quantiles = exact_quantiles(df, col, percentiles, by).select(*by, F.col("__q").alias("__p"))
-        agg = _join_groups(base, quantiles, by, "left")
+        agg = join_groups(base, quantiles, by, "left")
     names = [f"p{int(round(p * 100))}" for p in percentiles]
     return agg.select(
         *by, "n", "mean", "std", "min",
@@ -318,7 +318,7 @@ def exact_quantiles(
             ]
         ).alias("__br"),
     )
-    joined = _join_groups(vals, brackets, by, "inner")
+    joined = join_groups(vals, brackets, by, "inner")
     # Per row and quantile: below the bracket (kind 0), inside it (kind 1, keyed
     # by value) or above it (kind 2).  Below and above collapse to one row
     # each, keeping the nearest value to the bracket for a rank at its edge.

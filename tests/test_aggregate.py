@@ -117,3 +117,15 @@ def test_sort_and_top_k(frame):
     assert ordered[-2:] == [None, None]
     top = top_k(frame, "v", 3, tie_break=["k", "s"]).collect()
     assert [(r["k"], r["v"]) for r in top] == [("a", 10.0), (None, 7.0), ("c", 5.0)]
+
+
+def test_median_alone_globally_and_approx(frame):
+    only = {r["k"]: r["v"] for r in group_aggregate(frame, ["k"], "median", ["v"]).collect()}
+    want = brute(lambda vs: statistics.median(present(vs)) if present(vs) else None)
+    assert only == want
+    (row,) = group_aggregate(frame, [], ["median", "count"], ["v"]).collect()
+    values = [v for _, _, v in ROWS if v is not None]
+    assert row["v_median"] == statistics.median(values) and row["v_count"] == len(values)
+    approx = {r["k"]: r["v"] for r in group_aggregate(frame, ["k"], "median", ["v"], approx=True).collect()}
+    # The sketch returns a value of the group, here the lower middle one.
+    assert approx["c"] in (2.0, 5.0) and approx["b"] is None
