@@ -1,8 +1,11 @@
-"""Intermediate tables in the shared work folder, and null-safe helpers."""
+"""Intermediate tables in the shared work folder, small fixed tables and bounded samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brisa.session import fresh_path
 
@@ -13,3 +16,32 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fixed_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A table of a few rows that the code itself lists."""
+    cells = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(cells))
+
+
+def sample_texts(
+    docs: DataFrame, id: str, text: str, rows: int, chars: int, label: str | None = None
+) -> DataFrame:
+    """At most ``rows`` documents to fit a model on, with at most ``chars``
+    characters of each: those whose ids have the smallest hashes, so the sample
+    spreads over the whole table and is the same in every run.  With ``label``,
+    that many per non-null label.  Only ids are ranked; the texts are read
+    afterwards, for the chosen ids alone.  Returns ``id, text[, label]``."""
+    rank = F.xxhash64(F.lit(17), F.col(id).cast("string"))
+    if label is None:
+        chosen = docs.filter(F.col(text).isNotNull()).select(F.col(id).alias("id"), rank.alias("r"))
+        chosen = chosen.orderBy("r", "id").limit(rows)
+    else:
+        from pyspark.sql import Window
+
+        chosen = docs.filter(F.col(label).isNotNull()).select(F.col(id).alias("id"), rank.alias("r"), F.col(label).alias("by"))
+        order = F.row_number().over(Window.partitionBy("by").orderBy("r", "id"))
+        chosen = chosen.withColumn("n", order).filter(F.col("n") <= rows)
+    chosen = F.broadcast(chosen.select("id").distinct())
+    columns = [F.col(id).alias("id"), F.substring(F.col(text), 1, chars).alias("text")]
+    return docs.select(*columns, *([F.col(label).alias("label")] if label else [])).join(chosen, "id", "left_semi")
