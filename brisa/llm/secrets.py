@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.llm.store import sample_texts
+from brisa.llm.store import thinned
 from brisa.sources.tables import table_path
 
 #: Patterns by kind, and the least length of what they must hold.
@@ -21,14 +21,14 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
 def labelled_strings(docs: DataFrame, id: str, text: str, rows: int = 200, chars: int = 4000) -> DataFrame:
-    """``value, random``: strings to train on.  Ordinary ones are the words of at
-    most ``rows`` documents (``chars`` characters of each), without what a
+    """``value, random``: strings to train on.  Ordinary ones are the words of
+    about ``rows`` documents (``chars`` characters of each), without what a
     credential pattern matches; random ones are ``rows`` digests each in
     hexadecimal and base64."""
-    clean = F.col("text")
+    clean = F.substring(F.col(text), 1, chars)
     for pattern, _ in PATTERNS.values():
         clean = F.regexp_replace(clean, pattern, " ")
-    words = sample_texts(docs, id, text, rows, chars).select(
+    words = thinned(docs.select(id, text), id, rows).select(
         F.explode(F.regexp_extract_all(clean, F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value")
     )
     digest = F.sha2(F.col("id").cast("string"), 256)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +25,15 @@ def fixed_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.inline(cells))
 
 
-def sample_texts(
-    docs: DataFrame, id: str, text: str, rows: int, chars: int, label: str | None = None
-) -> DataFrame:
-    """At most ``rows`` documents to fit a model on, with at most ``chars``
-    characters of each: those whose ids have the smallest hashes, so the sample
-    spreads over the whole table and is the same in every run.  With ``label``,
-    that many per non-null label.  Only ids are ranked; the texts are read
-    afterwards, for the chosen ids alone.  Returns ``id, text[, label]``."""
-    rank = F.xxhash64(F.lit(17), F.col(id).cast("string"))
+def thinned(df: DataFrame, id: str, rows: int, label: str | None = None) -> DataFrame:
+    """About ``rows`` rows to fit a model on, or about that many for each value of
+    ``label``: those whose id hashes below a threshold.  The sample spreads over
+    the whole table, is the same in every run, and its size does not grow with the
+    table.  Rows without an id or a label are left out."""
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(17), F.col(id).cast("string")), 11) / F.lit(2.0**53)
+    df = df.filter(F.col(id).isNotNull())
     if label is None:
-        chosen = docs.filter(F.col(text).isNotNull()).select(F.col(id).alias("id"), rank.alias("r"))
-        chosen = chosen.orderBy("r", "id").limit(rows)
-    else:
-        from pyspark.sql import Window
-
-        chosen = docs.filter(F.col(label).isNotNull()).select(F.col(id).alias("id"), rank.alias("r"), F.col(label).alias("by"))
-        order = F.row_number().over(Window.partitionBy("by").orderBy("r", "id"))
-        chosen = chosen.withColumn("n", order).filter(F.col("n") <= rows)
-    chosen = F.broadcast(chosen.select("id").distinct())
-    columns = [F.col(id).alias("id"), F.substring(F.col(text), 1, chars).alias("text")]
-    return docs.select(*columns, *([F.col(label).alias("label")] if label else [])).join(chosen, "id", "left_semi")
+        return df.filter(place < rows / max(1, df.count()))
+    counts = df.filter(F.col(label).isNotNull()).groupBy(label).count().collect()
+    chosen = [(F.col(label) == F.lit(value)) & (place < rows / n) for value, n in counts]
+    return df.filter(reduce(lambda a, b: a | b, chosen, F.lit(False)))
