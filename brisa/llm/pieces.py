@@ -25,14 +25,22 @@ from brisa.sources.tables import table_path
 SPACE, OWN = 0x2581, 0x110000
 #: Longer runs without a space are cut into parts of this size.
 LONGEST = 32
+FILTER_BITS = 19
+CERTAIN = 2**31 - 1
+#: Places of all words whose lattices a task remembers at once.
+REMEMBERED = 2_500_000
 #: Characters of a batch that are handled at once.
 PART = 1_000_000
 
 
 class Vocabulary(NamedTuple):
+    """Piece hashes in order with their ids; for each value of the first
+    ``FILTER_BITS`` bits of a hash, whether a piece (2) or a beginning of one (1)
+    may have it; the weight of each id and the bytes it stands for."""
+
     hashes: np.ndarray
     ids: np.ndarray
-    longest: int
+    filter: np.ndarray
     weight: np.ndarray
     first_byte: int
     spelled: list[bytes]
@@ -56,70 +64,117 @@ def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
         spelled[i] = bytes([int(names[i][3:5], 16)]) if model.is_byte(i) else b""
     for i in usual:
         spelled[i] = names[i].replace(chr(SPACE), " ").encode()
-    hashes = np.array([piece_hash(names[i]) for i in usual], np.uint64)
+    chains = [running_hashes(names[i]) for i in usual]
+    hashes = np.array([chain[-1] for chain in chains], np.uint64)
     order = np.argsort(hashes)
-    weight = 1.0 / (np.arange(size) + 1.0) ** sharpness
+    possible = np.zeros(2**FILTER_BITS, np.uint8)
+    possible[np.array([h for chain in chains for h in chain[:-1]], np.uint64) >> np.uint64(64 - FILTER_BITS)] = 1
+    possible[hashes >> np.uint64(64 - FILTER_BITS)] |= 2
+    weight = np.r_[(np.arange(size) + 1.0) ** -sharpness, np.full(OWN + 1, (size + 1.0) ** -sharpness)]
     first_byte = next(i for i in range(size) if model.is_byte(i))
-    return Vocabulary(hashes[order], np.array(usual)[order], max(len(names[i]) for i in usual), weight, first_byte, spelled)
+    return Vocabulary(hashes[order], np.array(usual, np.int32)[order], possible, weight, first_byte, spelled)
 
 
-def piece_hash(name: str) -> int:
-    value = 0
+def running_hashes(name: str) -> list[int]:
+    """The hash of each beginning of a piece, up to the whole piece."""
+    chain, value = [], 0
     for code in character_codes(np.array([ord(c) for c in name], np.uint32)):
         value = (value * int(MIX) + int(code)) % 2**64
-    return value
+        chain.append(value)
+    return chain
 
 
 class Lattice(NamedTuple):
-    """Ways to reach each place of some words, ordered by place: a sorted key of
-    place and cumulative probability, the place before, and the piece between."""
+    """Ways to reach each place of some words, long pieces first: where those of a
+    place begin, and for each way the chance that it or an earlier one is taken
+    (of ``CERTAIN``), the place before, and the piece between."""
 
-    key: np.ndarray
+    first: np.ndarray
+    chance: np.ndarray
     before: np.ndarray
     piece: np.ndarray
 
 
 def build_lattice(chars: np.ndarray, start: np.ndarray, size: np.ndarray, words: Vocabulary) -> Lattice:
     """The lattice of several words; word ``w`` has the places ``start[w] + w`` and on."""
-    word = np.repeat(np.arange(len(size)), size)
-    offset = np.arange(len(chars)) - np.repeat(start, size)
-    left = np.repeat(size, size) - offset
+    word = np.repeat(np.arange(len(size), dtype=np.int32), size)
+    offset = np.arange(len(chars), dtype=np.int32) - np.repeat(start.astype(np.int32), size)
+    left = np.repeat(size.astype(np.int32), size) - offset
     codes = character_codes(chars)
-    at, value = np.arange(len(chars)), np.zeros(len(chars), np.uint64)
-    begins, lengths, found = [], [], []
-    for length in range(1, words.longest + 1):
-        value = value * MIX + codes[at + length - 1]
-        place = np.minimum(np.searchsorted(words.hashes, value), len(words.hashes) - 1)
-        known = words.hashes[place] == value
-        piece = np.where(known, words.ids[place], -1 - chars[at].astype(np.int64))
-        take = known if length > 1 else slice(None)  # an unknown character is still a step
-        begins.append(at[take])
-        found.append(piece[take])
-        lengths.append(np.full(len(begins[-1]), length))
-        longer = left[at] > length
+    at, value, length = np.arange(len(chars), dtype=np.int32), np.zeros(len(chars), np.uint64), 0
+    begins, afters, found = [], [], []
+    while len(at):
+        length += 1
+        value *= MIX
+        value += codes[at + np.int32(length - 1)]
+        slot = value >> np.uint64(64 - FILTER_BITS)
+        possible = words.filter[slot]
+        likely = np.flatnonzero(possible & 2)
+        place = np.minimum(np.searchsorted(words.hashes, value[likely]), len(words.hashes) - 1)
+        right = words.hashes[place] == value[likely]
+        begin, piece = at[likely[right]], words.ids[place[right]]
+        if length == 1:  # an unknown character is still a step
+            every = -1 - chars.astype(np.int32)
+            every[begin] = piece
+            begin, piece = at, every
+        begins.append(begin)
+        found.append(piece)
+        afters.append(begin + word[begin] + np.int32(length))
+        longer = np.flatnonzero((left[at] > length) & (possible & 1 == 1))
         at, value = at[longer], value[longer]
-    begin, length, piece = map(np.concatenate, (begins, lengths, found))
-    weight = np.where(piece >= 0, words.weight[np.maximum(piece, 0)], words.weight[-1])
+    begin, after, piece = (np.concatenate(x[::-1]) for x in (begins, afters, found))
+    order = np.argsort(after, kind="stable")
+    begin, after, piece = begin[order], after[order], piece[order]
     before = begin + word[begin]
-    after = before + length
+    share = words.weight[piece]  # unknown characters, below 0, weigh as little as the last pieces
     total = np.zeros(len(chars) + len(size))
     total[start + np.arange(len(size))] = 1.0
-    order = np.argsort(offset[begin].astype(np.uint8), kind="stable")
-    for step in np.split(order, np.cumsum(np.bincount(offset[begin]))[:-1]):
-        np.add.at(total, after[step], total[before[step]] * weight[step])
-    order = np.lexsort((length, after))
-    before, after, piece = before[order], after[order], piece[order]
-    share = total[before] * weight[order] / total[after]
-    first = np.flatnonzero(np.r_[True, after[1:] != after[:-1]])
-    rank = np.arange(len(after)) - np.repeat(first, np.diff(np.r_[first, len(after)]))
-    for r in range(1, int(rank.max(initial=0)) + 1):
-        same = np.flatnonzero(rank == r)
-        share[same] += share[same - 1]
-    share[np.r_[first[1:], len(after)] - 1] = 1.0
-    return Lattice((after << 32) + (share * (2**32 - 1)).astype(np.int64), before, piece)
-
-
-def sample_pieces(texts: list[str], keys: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    steps = offset[begin].astype(np.uint8)
+    order = np.argsort(steps, kind="stable")
+    for step in np.split(order, np.cumsum(np.bincount(steps))[:-1]):
+        share[step] *= total[before[step]]
+        np.add.at(total, after[step], share[step])
+    share /= total[after]
+    # Whole numbers add up alike wherever a word stands among others.
+    chance = np.cumsum((share * CERTAIN).astype(np.int64))
+    ends = np.cumsum(np.bincount(after, minlength=len(total)))
+    sizes = np.diff(np.r_[0, ends])
+    chance -= np.repeat(np.r_[0, chance][ends - sizes], sizes)
+    chance[ends[sizes > 0] - 1] = CERTAIN
+    return Lattice(*(x.astype(np.int32) for x in (ends - sizes, chance, before, piece)))
+
+
+class Lattices:
+    """The lattices of the words met so far, so that frequent words are built once."""
+
+    def __init__(self, words: Vocabulary):
+        self.words = words
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.goals = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.all = Lattice(*(np.zeros(0, np.int32) for _ in Lattice._fields))
+
+    def find(self, hashes: np.ndarray, chars: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """First place of each word; the hashes are in order and differ."""
+        if len(self.all.first) > REMEMBERED:
+            self.forget()
+        new = ~np.isin(hashes, self.hashes, assume_unique=True)
+        if new.any():
+            sizes = size[new]
+            starts = np.cumsum(sizes) - sizes
+            letters = chars[np.arange(sizes.sum()) + np.repeat(start[new] - starts, sizes)]
+            fresh = build_lattice(letters, starts, sizes, self.words)
+            places, ways = np.int32(len(self.all.first)), np.int32(len(self.all.chance))
+            moved = fresh._replace(first=fresh.first + ways, before=fresh.before + places)
+            self.all = Lattice(*map(np.concatenate, zip(self.all, moved)))
+            known = np.r_[self.hashes, hashes[new]]
+            order = np.argsort(known, kind="stable")
+            self.hashes, self.goals = known[order], np.r_[self.goals, starts + np.arange(len(starts)) + places][order]
+        return self.goals[np.searchsorted(self.hashes, hashes)]
+
+
+def sample_pieces(texts: list[str], keys: np.ndarray, lattices: Lattices) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in a row, and where each text's begin."""
     plain = "".join(f" {t}" if t else "" for t in texts)
     chars = np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
@@ -140,21 +195,22 @@ def sample_pieces(texts: list[str], keys: np.ndarray, words: Vocabulary) -> tupl
     within = np.arange(len(chars)) - np.repeat(start, size)
     powers = np.cumprod(np.full(LONGEST, MIX))
     spread = np.add.reduceat(character_codes(chars) * powers[within], start) if len(start) else np.zeros(0, np.uint64)
-    _, one, same = np.unique(spread + size.astype(np.uint64), return_index=True, return_inverse=True)
-    sizes = size[one]
-    starts = np.cumsum(sizes) - sizes
-    letters = chars[np.arange(sizes.sum()) + np.repeat(start[one] - starts, sizes)]
-    lattice = build_lattice(letters, starts, sizes, words)
+    hashes, one, same = np.unique(mix(spread + size.astype(np.uint64)), return_index=True, return_inverse=True)
+    goal = lattices.find(hashes, chars, start[one], size[one])[same]
+    lattice = lattices.all
     # All words walk back at once, from their ends to their beginnings.
     text = np.searchsorted(ends, start, "right")
     seed = mix(keys.astype(np.uint64)[text] + (start - text_starts[text]).astype(np.uint64) * MIX)
-    goal = (starts + np.arange(len(starts)))[same]
     place, active = goal + size, np.arange(len(start))
     taken, pieces, count = [], [], np.zeros(len(start), np.int64)
     while len(active):
         seed[active] = mix(seed[active] + MIX)
-        draw = (seed[active] >> np.uint64(32)).astype(np.int64)
-        edge = np.searchsorted(lattice.key, (place[active] << 32) + np.minimum(draw, 2**32 - 2), "right")
+        draw = np.minimum(seed[active] >> np.uint64(33), CERTAIN - 1).astype(np.int32)
+        edge = lattice.first[place[active]]
+        later = np.flatnonzero(lattice.chance[edge] <= draw)
+        while len(later):
+            edge[later] += 1
+            later = later[lattice.chance[edge[later]] <= draw[later]]
         taken.append(active)
         pieces.append(lattice.piece[edge])
         count[active] += 1
@@ -165,7 +221,7 @@ def sample_pieces(texts: list[str], keys: np.ndarray, words: Vocabulary) -> tupl
     for step, (who, piece) in enumerate(zip(taken, pieces)):
         out[last[who] - 1 - step] = piece
     begins = np.r_[0, last][np.searchsorted(start, np.r_[0, ends])]
-    return spell_unknown(out, begins, words)
+    return spell_unknown(out, begins, lattices.words)
 
 
 def spell_unknown(pieces: np.ndarray, begins: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -195,13 +251,14 @@ def encode_pieces(docs: DataFrame, words: Vocabulary, id: str = "doc_id", text:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        lattices = Lattices(words)
         for texts, keys in batches:
             values, numbers = texts.to_pylist(), keys.to_numpy(zero_copy_only=False)
             sizes = np.cumsum([len(t or "") for t in values])
             groups = np.split(np.arange(len(values)), np.flatnonzero(np.diff(sizes // PART)) + 1)
             ids, begins = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
             for rows in groups if len(values) else []:
-                found, begin = sample_pieces([values[i] or "" for i in rows], numbers[rows], words)
+                found, begin = sample_pieces([values[i] or "" for i in rows], numbers[rows], lattices)
                 ids.append(found.astype(np.int32))
                 begins.append(begin[1:] + begins[-1][-1])
             offsets = pa.array(np.concatenate(begins).astype(np.int32), mask=np.r_[[t is None for t in values], False].astype(bool))
