@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from brisa.session import fresh_path
 
 
+#: Lets Spark delete a finished query's shuffle files at once.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table once to the shared work folder and read it from there, so
-    that later steps neither recompute it nor depend on the executors that did."""
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    that later steps neither recompute it nor depend on the executors that did.
+    What was shuffled to make it is deleted once it is written."""
+    spark = df.sparkSession
+    path, before = fresh_path(spark, label), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fixed_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
