@@ -28,9 +28,9 @@ LONGEST = 32
 FILTER_BITS = 19
 CERTAIN = 2**31 - 1
 #: Places of all words whose lattices a task remembers at once.
-REMEMBERED = 2_500_000
+REMEMBERED = 1_500_000
 #: Characters of a batch that are handled at once.
-PART = 1_000_000
+PART = 500_000
 
 
 class Vocabulary(NamedTuple):

@@ -4,14 +4,14 @@ Two documents link when their sets of five-word shingles have a Jaccard similari
 of 0.8 or more.  Relations between sets save most of the work:
 
 * equal sets are one set;
-* a set is first compared with the smallest document that shares one of its lowest
-  shingles, and a set found similar takes over that document's answers, so pairs
+* a set is first compared with the most typical document that shares one of its
+  lowest shingles, and a set found similar takes over that document's answers, so pairs
   inside such a class are never looked at;
 * the lists of documents per shingle are read in blocks of similar set size, and
   entries whose positions in their sets rule out the similarity are skipped.
 
-Similar sets also share a known number of shingles among their first ones.  Every
-remaining pair that does is checked on the whole sets, so no link is lost.
+Every remaining pair that shares enough of the first shingles of both sets is
+checked on the whole sets, so no link is lost.
 """
 
 from __future__ import annotations
@@ -30,11 +30,9 @@ from brisa.llm.texts import by_text, mix, pieces, windows, words
 from brisa.sources.tables import table_path
 
 #: Shingles remembered as common; they come last in every set.
-COMMON = 131_072
+COMMON = 262_144
 #: Shingles by which a set looks for a class to join.
 LOWEST = 4
-#: Heads are longer than they must be by one shingle in so many of the set.
-SPARE = 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,7 +55,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield hi - lo, doc[new], value[new]
 
 
-def common_shingles(docs: DataFrame, text: str, size: int, often: int = 5) -> np.ndarray:
+def common_shingles(docs: DataFrame, text: str, size: int, often: int = 3) -> np.ndarray:
     """The shingles of most documents, ``COMMON`` at most.  They only decide which
     shingles come last in a set, never what is similar."""
 
@@ -78,10 +76,11 @@ def common_shingles(docs: DataFrame, text: str, size: int, often: int = 5) -> np
 
 def set_heads(docs: DataFrame, id: str, text: str, size: int, least: float, common: np.ndarray) -> DataFrame:
     """Per document the number of its shingles ``n``, two fingerprints of the set,
-    its ``head``, so many first shingles that similar sets share ``sure_shared``, and its
-    ``lowest`` few, common or not, which very similar sets mostly have in common."""
+    its ``head``, so many of its first shingles that similar sets share one, and its
+    ``lowest`` few, common or not, which very similar sets mostly have in common.
+    ``rare`` counts those that are not common."""
 
-    @F.arrow_udf("n int, a long, b long, head array<long>, lowest array<long>")
+    @F.arrow_udf("n int, a long, b long, head array<long>, lowest array<long>, rare int")
     def headed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             parts = []
@@ -94,16 +93,16 @@ def set_heads(docs: DataFrame, id: str, text: str, size: int, least: float, comm
                     a[some], b[some] = np.add.reduceat(value, start[some]), np.add.reduceat(mix(value), start[some])
                 late = common[np.minimum(np.searchsorted(common, value), len(common) - 1)] == value if len(common) else np.zeros(len(value), bool)
                 order = np.argsort(2 * doc + late, kind="stable")
-                head = np.where(some, n - np.ceil(least * n - 1e-9).astype(np.int64) + 1 + n // SPARE, 0)
+                head = np.where(some, n - np.ceil(least * n - 1e-9).astype(np.int64) + 1, 0)
                 place = np.arange(len(value)) - np.repeat(start, n)
-                parts.append((n, a, b, head, value[order][place < np.repeat(head, n)], np.minimum(n, LOWEST), value[place < LOWEST]))
-            n, a, b, head, first, few, low = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0, np.uint64)] * 7
+                parts.append((n, a, b, np.bincount(doc[~late], minlength=rows), head, value[order][place < np.repeat(head, n)], np.minimum(n, LOWEST), value[place < LOWEST]))
+            n, a, b, rare, head, first, few, low = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0, np.uint64)] * 8
             lists = [
                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(values.view(np.int64)))
                 for sizes, values in ((head, first), (few, low))
             ]
-            columns = [pa.array(n.astype(np.int32)), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), *lists]
-            yield pa.StructArray.from_arrays(columns, ["n", "a", "b", "head", "lowest"])
+            columns = [pa.array(n.astype(np.int32)), pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), *lists, pa.array(rare.astype(np.int32))]
+            yield pa.StructArray.from_arrays(columns, ["n", "a", "b", "head", "lowest", "rare"])
 
     return docs.select(F.col(id).alias("id"), headed(F.col(text)).alias("s")).select("id", "s.*")
 
@@ -138,15 +137,15 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id: str, text: str, size: i
 
 
 def reachable(n: Column, m: Column, at: Column, other: Column, least: float) -> Column:
-    """Whether two sets can be similar that have a shingle ``at`` and ``other`` in
-    common: before it they share at most as many as the nearer place allows."""
+    """Whether two sets can be similar whose first common shingle stands ``at`` and ``other``."""
     needed = least / (1 + least) * (n + m) - 1e-9
-    return (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & (F.least(at, other) + F.least(n - at, m - other) >= needed)
+    return (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & (F.least(n - at, m - other) >= needed)
 
 
-def sure_shared(n: Column, m: Column) -> Column:
-    """How many shingles the heads of two similar sets have in common at least."""
-    return 1 + F.floor(F.least(n, m) / SPARE)
+def sure_shared(n: Column, m: Column, least: float) -> Column:
+    """How many shingles the heads of two similar sets have in common at least: all
+    they must share but those that may stand behind the shorter reach of a head."""
+    return F.ceil(least / (1 + least) * (n + m) - 1e-9) - F.ceil(least * F.greatest(n, m) - 1e-9) + 1
 
 
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, least: float = 0.8) -> DataFrame:
@@ -160,11 +159,12 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size:
     common = common_shingles(docs, text, size)
     heads = saved(set_heads(docs, id, text, size, least, common), "heads")
     same = ["n", "a", "b"]
-    sets = saved(heads.filter("n > 0").groupBy(*same).agg(F.min("id").alias("x"), F.min_by(F.struct("head", "lowest"), "id").alias("h")).select(*same, "x", "h.*"), "distinct-sets")
+    sets = saved(heads.filter("n > 0").groupBy(*same).agg(F.min("id").alias("x"), F.min_by(F.struct("head", "lowest", "rare"), "id").alias("h")).select(*same, "x", "h.*"), "distinct-sets")
 
-    # Compare with the smallest document that shares one of the very first shingles.
-    firsts = sets.select("x", "n", F.explode("lowest").alias("s"))
-    leaders = firsts.groupBy("s").agg(F.min(F.struct("x", "n")).alias("l"), F.count("*").alias("c")).filter("c > 1")
+    # Of the documents that share a low shingle, the one with the least of its own is
+    # closest to the others: a text that was copied, not one of its altered copies.
+    firsts = sets.select("x", "n", "rare", F.explode("lowest").alias("s"))
+    leaders = firsts.groupBy("s").agg(F.min(F.struct("rare", "x", "n")).alias("l"), F.count("*").alias("c")).filter("c > 1")
     near = firsts.join(leaders, "s").filter((F.col("x") != F.col("l.x")) & reachable(F.col("n"), F.col("l.n"), F.lit(0), F.lit(0), least))
     links = saved(similar_pairs(saved(near.select("x", F.col("l.x").alias("y")).distinct(), "pairs"), docs, id, text, size, least), "similar")
     known = connected_components(links, "x", "y").select(F.col("node").alias("x"), F.col("component").alias("c"))
@@ -181,8 +181,10 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size:
         & ((F.col("p.n") < F.col("q.n")) | ((F.col("p.n") == F.col("q.n")) & (F.col("p.x") < F.col("q.x"))))
         & reachable(F.col("p.n"), F.col("q.n"), F.col("p.at"), F.col("q.at"), least)
     )
-    shared = rest.groupBy(F.col("p.x").alias("x"), F.col("q.x").alias("y")).agg(F.count("*").alias("shared"), F.first(sure_shared(F.col("p.n"), F.col("q.n"))).alias("sure"))
-    rest = saved(shared.filter("shared >= sure").select("x", "y"), "pairs")
+    rest = rest.select(F.col("p.x").alias("x"), F.col("q.x").alias("y")).distinct()
+    heads_of = lambda which: sets.select(F.col("x").alias(which), F.struct("n", "head").alias(f"of_{which}"))
+    enough = F.size(F.array_intersect("of_x.head", "of_y.head")) >= sure_shared(F.col("of_x.n"), F.col("of_y.n"), least)
+    rest = saved(rest.join(heads_of("x"), "x").join(heads_of("y"), "y").filter(enough).select("x", "y"), "pairs")
     links = links.union(similar_pairs(rest, docs, id, text, size, least))
     known = connected_components(links, "x", "y").select(F.col("node").alias("x"), F.col("component").alias("c"))
     classes = sets.select(*same, "x").join(known, "x", "left").select(*same, F.coalesce("c", "x").alias("c"))
