@@ -21,11 +21,9 @@ from brisa.operators.relational import q, with_scalars
 from brisa.session import work_dir
 
 GRID = 65
-ROUNDS = 4
-START = (-100.0, 100.0)
+ROUNDS = 5
+START = (-4096.0, 4096.0)
 TINY = 1e-12
-# Parameter tables up to this many groups are kept as local tables.
-INLINE_GROUPS = 10_000
 
 
 def standard_scale(
@@ -80,23 +78,32 @@ def _jacobian(x: Column, method: str) -> Column:
 
 
 def _materialise(params: DataFrame) -> DataFrame:
-    """Fix one round's per-group parameters (one small row per group) and cut
-    the plan between rounds.
-
-    Up to ``INLINE_GROUPS`` groups the rows come back as a local table that
-    later rounds broadcast; beyond that size they are checkpointed to the
-    shared checkpoint folder instead.  The rows are cached first so neither
-    path recomputes the round."""
+    """Fix one round's per-group parameters (one small row per group) in the
+    checkpoint folder and cut the plan between rounds.  The rows are cached
+    first, as a checkpoint would otherwise compute them twice."""
     cached = params.persist(StorageLevel.MEMORY_AND_DISK)
-    head = cached.limit(INLINE_GROUPS + 1).collect()
-    if len(head) <= INLINE_GROUPS:
-        fixed = params.sparkSession.createDataFrame(head, params.schema)
-    else:
-        fixed = cached.checkpoint(eager=True)
+    fixed = cached.checkpoint(eager=True)
     cached.unpersist()
     return fixed
 
 
+def _log_variance(method: str, lam: Column) -> tuple[Column, Column]:
+    """The transform of ``__x`` for ``lam``, divided by a factor of its group, and the
+    logarithm of that factor's square.
+
+    Values of one sign are taken relative to the group's mean logarithm ``__ref``.
+    Narrow groups far from 0 then keep their digits under a large lambda, where the
+    plain transform differs only in its last ones."""
+    x, ref = F.col("__x"), F.col("__ref")
+    power = lambda p, logs: F.when(F.abs(p) < TINY, logs - ref).otherwise(F.expm1(p * (logs - ref)) / p)
+    if method == "box-cox":
+        return power(lam, F.log(x)), 2 * lam * ref
+    two = F.lit(2.0) - lam
+    own = F.when(F.col("__side") > 0, power(lam, F.log1p(x))).when(F.col("__side") < 0, -power(two, F.log1p(-x)))
+    scale = F.when(F.col("__side") > 0, 2 * lam * ref).when(F.col("__side") < 0, 2 * two * ref)
+    return F.coalesce(own, yeo_johnson(x, lam)), F.coalesce(scale, F.lit(0.0))
+
+
 def fit_power_lambda(
     long: DataFrame, by: Sequence[str], value_col: str = "value", method: str = "yeo-johnson"
 ) -> DataFrame:
@@ -106,7 +113,6 @@ def fit_power_lambda(
     needs positive values and raises otherwise."""
     by = list(by)
     work_dir(long.sparkSession)
-    g = TRANSFORMS[method]
     x = q(value_col)
     vals = long.where(x.isNotNull()).select(*by, x.alias("__x"))
     if method == "box-cox":
@@ -118,6 +124,10 @@ def fit_power_lambda(
     # count aggregate combines map-side before its shuffle.
     vals = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__w"))
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
+    logs = F.log("__x") if method == "box-cox" else F.log1p(F.abs("__x"))
+    side = F.when(F.min("__x") >= 0, 1).when(F.max("__x") < 0, -1).otherwise(0)
+    means = vals.groupBy(*by).agg(side.alias("__side"), (F.sum(logs * F.col("__w")) / F.sum("__w")).alias("__ref"))
+    counted, vals = vals, _attach(vals, _materialise(means), by).persist(StorageLevel.MEMORY_AND_DISK)
     lo, hi = START
     candidates = F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("__i")
     w = F.col("__w")
@@ -130,7 +140,7 @@ def fit_power_lambda(
         # interval.
         if r == 0:
             cand = vals.select(
-                *by, "__x", "__w", F.lit(lo).alias("__lo"), F.lit((hi - lo) / (GRID - 1)).alias("__step"),
+                *by, "__x", "__w", "__side", "__ref", F.lit(lo).alias("__lo"), F.lit((hi - lo) / (GRID - 1)).alias("__step"),
                 candidates,
             )
             carried = [
@@ -140,19 +150,19 @@ def fit_power_lambda(
             ]
         else:
             keys = [*by, "n", "__j", "__const", "__lo", "__step"]
-            cand = _attach(vals, params.select(*keys), by).select(*keys, "__x", "__w", candidates)
+            cand = _attach(vals, params.select(*keys), by).select(*keys, "__x", "__w", "__side", "__ref", candidates)
             carried = [F.first(c).alias(c) for c in ("n", "__j", "__const")]
         lam = F.col("__lo") + F.col("__i") * F.col("__step")
-        gx = g(F.col("__x"), lam)
+        gx, factor = _log_variance(method, lam)
         scored = cand.groupBy(*by, "__lo", "__step", "__i").agg(
-            F.sum(w * gx).alias("__s1"), F.sum(w * gx * gx).alias("__s2"), *carried
+            F.sum(w * gx).alias("__s1"), F.sum(w * gx * gx).alias("__s2"), F.first(factor).alias("__f"), *carried
         )
         mean_g = F.col("__s1") / F.col("n")
         scored = scored.withColumn("__v", F.col("__s2") / F.col("n") - mean_g * mean_g)
         finite = ~F.isnan(F.col("__v")) & (F.col("__v") < F.lit(float("inf")))
         ll = F.when(
             finite & (F.col("__v") > 0),
-            -F.col("n") / 2.0 * F.log(F.col("__v")) + (lam - 1.0) * F.col("__j"),
+            -F.col("n") / 2.0 * (F.log(F.col("__v")) + F.col("__f")) + (lam - 1.0) * F.col("__j"),
         )
         ll = F.when(F.isnan(ll), F.lit(float("-inf"))).otherwise(F.coalesce(ll, F.lit(float("-inf"))))
         staged = scored.groupBy(*by, "__lo", "__step").agg(
@@ -186,6 +196,7 @@ def fit_power_lambda(
     shift = F.when(interior, s * (a - c) / (2 * denom)).otherwise(F.lit(0.0))
     lam = F.when(F.col("__const"), F.lit(1.0)).otherwise(F.col("__c") + shift)
     vals.unpersist()
+    counted.unpersist()
     return params.select(*by, "n", lam.alias("lambda"))
 
 

@@ -71,13 +71,12 @@ class DailyTable:
         if self.features.applied(load_id):
             return
         current = self.features.read()
-        touched = inc.select("day")
-        reach = touched.select(
-            F.explode(F.sequence(F.col("day"), F.date_add("day", REACH))).alias("day")
-        )
         rebuilt = features_from_totals(self.totals.read())
+        # Days that only now lie inside the range count as touched as well.
         fresh_days = rebuilt.select("day").join(current.select("day"), "day", "left_anti")
-        affected = reach.unionByName(fresh_days).distinct()
+        affected = inc.select("day").unionByName(fresh_days).select(
+            F.explode(F.sequence(F.col("day"), F.date_add("day", REACH))).alias("day")
+        ).distinct()
         changed = rebuilt.join(affected, "day", "left_semi")
         kept = current.join(changed.select("day"), "day", "left_anti")
         self.features.commit(kept.unionByName(changed), load_id)

@@ -11,7 +11,6 @@ from brisa.sources.tables import BUYERS, PURCHASES, read_table
 from brisa.streaming.common import StreamPaths, run_until_caught_up, table_stream
 
 LATE_AFTER_DAYS = 3
-DEDUP_WATERMARK = "3 days"
 
 
 def upsert_batch(table: VersionedTable, key: str):
@@ -72,9 +71,10 @@ def late_rows(purchases: DataFrame, after_days: int = LATE_AFTER_DAYS) -> DataFr
     """Rows loaded after midnight starting the third day after the sale date,
     with the lateness in hours (stateless, so arrival order does not matter)."""
     cutoff = F.to_timestamp_ntz(F.date_format(F.date_add(F.to_date("sold_at"), after_days), "yyyy-MM-dd"))
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("sold_at").cast("timestamp"))
+    # The difference of two local times, whatever the session's time zone.
+    seconds = (F.col("loaded_at") - F.col("sold_at")).cast("interval second").cast("decimal(20,6)").cast("double")
     return purchases.where(F.col("sold_at").isNotNull() & (F.col("loaded_at") > cutoff)).withColumn(
-        "lateness_hours", micros / F.lit(3_600_000_000.0)
+        "lateness_hours", seconds / F.lit(3600.0)
     )
 
 
@@ -98,14 +98,11 @@ def stream_late_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.sink)
 
 
-def dedup_stream(purchases: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """One row per distinct full row.  Copies share loaded_at, which is part
-    of the compared columns, so the remembered rows can be evicted once the
-    loaded_at watermark passes them."""
-    cols = purchases.columns
-    timed = purchases.withColumn("__event", F.col("loaded_at").cast("timestamp"))
-    deduped = timed.withWatermark("__event", watermark).dropDuplicates([*cols, "__event"])
-    return deduped.select(*cols)
+def dedup_stream(purchases: DataFrame) -> DataFrame:
+    """One row per distinct full row, in whatever order the files arrive.  Every
+    distinct row is remembered, spread over the shuffle partitions: a watermark
+    would forget them sooner, but also drop the rows of files that land late."""
+    return purchases.dropDuplicates()
 
 
 def stream_purchase_dedup(spark: SparkSession, folder: str) -> DataFrame:
