@@ -47,15 +47,17 @@ def train_ratios(samples: DataFrame, value: str = "value", random: str = "random
         F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length(value) - 1, F.lit(1))), lambda i: F.substring(F.col(value), i, 2))).alias("pair"),
     )
     size = len(ALPHABET)
-    seen = {True: [0.5] * size**2, False: [0.5] * size**2}
+    seen = {True: [0.0] * size**2, False: [0.0] * size**2}
     for row in pairs.groupBy("random", "pair").count().collect():
         a, b = (ALPHABET.find(c) for c in (row.pair or "").ljust(2)[:2])
         if a >= 0 and b >= 0 and row.random is not None:
             seen[row.random][a * size + b] += row["count"]
     share = {}
     for kind, counts in seen.items():
+        # Pairs hardly seen lean on how common their second character is.
         totals = [sum(counts[a * size : (a + 1) * size]) for a in range(size)]
-        share[kind] = [n / totals[i // size] for i, n in enumerate(counts)]
+        common = [(sum(counts[b::size]) + 1) / (sum(counts) + size) for b in range(size)]
+        share[kind] = [(n + 5 * common[i % size]) / (totals[i // size] + 5) for i, n in enumerate(counts)]
     return [math.log(r / o) for r, o in zip(share[True], share[False])]
 
 
