@@ -33,6 +33,8 @@ from brisa.sources.tables import table_path
 COMMON = 262_144
 #: Shingles by which a set looks for a class to join.
 LOWEST = 4
+#: Shingles that a task holds at once to see which of them come again.
+HELD = 6_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -55,19 +57,25 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield hi - lo, doc[new], value[new]
 
 
-def common_shingles(docs: DataFrame, text: str, size: int, often: int = 3) -> np.ndarray:
-    """The shingles of most documents, ``COMMON`` at most.  They only decide which
-    shingles come last in a set, never what is similar."""
+def common_shingles(docs: DataFrame, text: str, size: int) -> np.ndarray:
+    """The shingles of most documents, ``COMMON`` at most, counted where a task meets
+    them again.  They only decide which shingles come last in a set, never what is
+    similar."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def repeated() -> pa.RecordBatch:
+            values, counts = np.unique(np.concatenate(met), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(values[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["s", "n"])
+
+        met, held = [np.zeros(0, np.uint64)], 0
         for batch in batches:
-            values, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
             for _, _, value in shingle_sets(batch.column(0), size):
-                value, count = np.unique(value, return_counts=True)
-                values, counts = np.r_[values, value[count > 1]], np.r_[counts, count[count > 1]]
-            values, which = np.unique(values, return_inverse=True)
-            counts = np.bincount(which, counts, len(values)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(values[counts >= often].view(np.int64)), pa.array(counts[counts >= often])], ["s", "n"])
+                met.append(value)
+                held += len(value)
+                if held > HELD:
+                    yield repeated()
+                    met, held = [np.zeros(0, np.uint64)], 0
+        yield repeated()
 
     found = docs.select(text).mapInArrow(counted, "s long, n long").groupBy("s").agg(F.sum("n").alias("n"))
     rows = found.orderBy(F.desc("n"), "s").limit(COMMON).select("s").toArrow()
@@ -137,9 +145,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id: str, text: str, size: i
 
 
 def reachable(n: Column, m: Column, at: Column, other: Column, least: float) -> Column:
-    """Whether two sets can be similar whose first common shingle stands ``at`` and ``other``."""
+    """Whether two sets can be similar that have a shingle in common, ``at`` one place and
+    the ``other``: no more can be shared than stand before it and from it on."""
     needed = least / (1 + least) * (n + m) - 1e-9
-    return (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & (F.least(n - at, m - other) >= needed)
+    return (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & (F.least(at, other) + F.least(n - at, m - other) >= needed)
 
 
 def sure_shared(n: Column, m: Column, least: float) -> Column:
@@ -148,6 +157,25 @@ def sure_shared(n: Column, m: Column, least: float) -> Column:
     return F.ceil(least / (1 + least) * (n + m) - 1e-9) - F.ceil(least * F.greatest(n, m) - 1e-9) + 1
 
 
+def between_classes(entries: DataFrame) -> DataFrame:
+    """The entries whose shingle stands in heads of more than one class."""
+    found = entries.groupBy("s").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi").select("s")
+    return entries.join(saved(found, "shared-shingles"), "s", "left_semi")
+
+
+def pairs_between(entries: DataFrame, least: float) -> DataFrame:
+    """The pairs ``x, y`` of sets of two classes whose heads share as much as those of
+    similar sets must, from lists in blocks of similar set size."""
+    small = entries.withColumn("block", F.explode(F.array("block", F.col("block") + 1))).alias("p")
+    shared = small.join(entries.alias("q"), ["s", "block"]).filter(
+        (F.col("p.c") != F.col("q.c"))
+        & ((F.col("p.n") < F.col("q.n")) | ((F.col("p.n") == F.col("q.n")) & (F.col("p.x") < F.col("q.x"))))
+        & reachable(F.col("p.n"), F.col("q.n"), F.col("p.at"), F.col("q.at"), least)
+    )
+    pairs = shared.groupBy(F.col("p.x").alias("x"), F.col("q.x").alias("y"), F.col("p.n").alias("n"), F.col("q.n").alias("m")).agg(F.count("*").alias("shared"))
+    return pairs.filter(F.col("shared") >= sure_shared(F.col("n"), F.col("m"), least)).select("x", "y")
+
+
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, least: float = 0.8) -> DataFrame:
     """``id, n_shingles, component_id`` for every row: the size of its shingle set
     and the smallest id that links lead to.
@@ -170,21 +198,10 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size:
     known = connected_components(links, "x", "y").select(F.col("node").alias("x"), F.col("component").alias("c"))
 
     # What is left lies between classes, on shingles that documents of two classes share.
-    entries = sets.join(known, "x", "left").select(
-        "x", "n", F.coalesce("c", "x").alias("c"), F.floor(F.log(F.col("n")) / math.log(1 / least) + 1e-9).cast("int").alias("block"), F.posexplode("head").alias("at", "s")
-    )
-    mixed = saved(entries.groupBy("s").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi").select("s"), "shared-shingles")
-    entries = saved(entries.join(mixed, "s", "left_semi"), "entries")
-    small = entries.withColumn("block", F.explode(F.array("block", F.col("block") + 1))).alias("p")
-    rest = small.join(entries.alias("q"), ["s", "block"]).filter(
-        (F.col("p.c") != F.col("q.c"))
-        & ((F.col("p.n") < F.col("q.n")) | ((F.col("p.n") == F.col("q.n")) & (F.col("p.x") < F.col("q.x"))))
-        & reachable(F.col("p.n"), F.col("q.n"), F.col("p.at"), F.col("q.at"), least)
-    )
-    rest = rest.select(F.col("p.x").alias("x"), F.col("q.x").alias("y")).distinct()
-    heads_of = lambda which: sets.select(F.col("x").alias(which), F.struct("n", "head").alias(f"of_{which}"))
-    enough = F.size(F.array_intersect("of_x.head", "of_y.head")) >= sure_shared(F.col("of_x.n"), F.col("of_y.n"), least)
-    rest = saved(rest.join(heads_of("x"), "x").join(heads_of("y"), "y").filter(enough).select("x", "y"), "pairs")
+    block = F.floor(F.log(F.col("n")) / math.log(1 / least) + 1e-9).cast("int").alias("block")
+    entries = sets.join(known, "x", "left").select("x", "n", F.coalesce("c", "x").alias("c"), block, F.posexplode("head").alias("at", "s"))
+    entries = saved(between_classes(entries), "entries")
+    rest = saved(pairs_between(entries, least), "pairs")
     links = links.union(similar_pairs(rest, docs, id, text, size, least))
     known = connected_components(links, "x", "y").select(F.col("node").alias("x"), F.col("component").alias("c"))
     classes = sets.select(*same, "x").join(known, "x", "left").select(*same, F.coalesce("c", "x").alias("c"))
