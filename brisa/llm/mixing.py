@@ -69,7 +69,8 @@ def mix_sources(
     The mix is as large as ``docs``.  Sources, in the order of their names with
     null last, weigh ``weights`` in turn; none is repeated more than ``most``
     times.  Blocks have ``block_words`` words, fewer in a small corpus, and may cut
-    through documents.  One row per source reaches the driver.  Null and empty
+    through documents.  One row per source reaches the driver,
+    which sends the plan, just as small, to all tasks.  Null and empty
     texts have size 0 and give nothing; every row counts for itself, also when ids
     repeat; columns of the four names are replaced.
     """
@@ -87,7 +88,7 @@ def mix_sources(
     )
     mixed = (
         sized.drop("source_size", "target", "taken")
-        .join(plan, F.col(source).eqNullSafe(F.col("__source")), "left")
+        .join(F.broadcast(plan), F.col(source).eqNullSafe(F.col("__source")), "left")
         .withColumn("__order", F.xxhash64(F.lit(seed), F.col(id).cast("string")))
         .withColumn("__shard", F.pmod("__order", "__shards"))
     )
