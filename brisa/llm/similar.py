@@ -34,7 +34,9 @@ COMMON = 262_144
 #: Shingles by which a set looks for a class to join.
 LOWEST = 4
 #: Shingles that a task holds at once to see which of them come again.
-HELD = 6_000_000
+HELD = 3_000_000
+#: Early common shingles that a pair must show, if its heads surely share so many.
+FEW = 2
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -145,10 +147,11 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id: str, text: str, size: i
 
 
 def reachable(n: Column, m: Column, at: Column, other: Column, least: float) -> Column:
-    """Whether two sets can be similar that have a shingle in common, ``at`` one place and
-    the ``other``: no more can be shared than stand before it and from it on."""
+    """Whether two sets can be similar that have one of their first ``FEW`` common
+    shingles ``at`` one place and the ``other``: what they share stands behind it, but
+    for those before."""
     needed = least / (1 + least) * (n + m) - 1e-9
-    return (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & (F.least(at, other) + F.least(n - at, m - other) >= needed)
+    return (F.least(n, m) >= least * F.greatest(n, m) - 1e-9) & (F.least(n - at, m - other) + (FEW - 1) >= needed)
 
 
 def sure_shared(n: Column, m: Column, least: float) -> Column:
@@ -164,8 +167,8 @@ def between_classes(entries: DataFrame) -> DataFrame:
 
 
 def pairs_between(entries: DataFrame, least: float) -> DataFrame:
-    """The pairs ``x, y`` of sets of two classes whose heads share as much as those of
-    similar sets must, from lists in blocks of similar set size."""
+    """The pairs ``x, y`` of sets of two classes whose heads share as many early
+    shingles as those of similar sets must, from lists in blocks of similar set size."""
     small = entries.withColumn("block", F.explode(F.array("block", F.col("block") + 1))).alias("p")
     shared = small.join(entries.alias("q"), ["s", "block"]).filter(
         (F.col("p.c") != F.col("q.c"))
@@ -173,7 +176,7 @@ def pairs_between(entries: DataFrame, least: float) -> DataFrame:
         & reachable(F.col("p.n"), F.col("q.n"), F.col("p.at"), F.col("q.at"), least)
     )
     pairs = shared.groupBy(F.col("p.x").alias("x"), F.col("q.x").alias("y"), F.col("p.n").alias("n"), F.col("q.n").alias("m")).agg(F.count("*").alias("shared"))
-    return pairs.filter(F.col("shared") >= sure_shared(F.col("n"), F.col("m"), least)).select("x", "y")
+    return pairs.filter(F.col("shared") >= F.least(F.lit(FEW), sure_shared(F.col("n"), F.col("m"), least))).select("x", "y")
 
 
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size: int = 5, least: float = 0.8) -> DataFrame:
