@@ -6,13 +6,15 @@ places.  Neighbouring runs with one anchor form a segment.  Segments found twice
 repeats as a whole.  Where only the anchor is found again, the segments' texts meet in
 one task: there the suffixes that start the runs are merge-sorted.  Two suffixes are
 compared by hashes of their prefixes, a binary search for the bytes they have in common,
-and neighbours with ``length`` bytes in common are checked byte by byte.
+and neighbours with ``length`` bytes in common are checked byte by byte.  Segments of an
+anchor that is met very often are cut smaller first.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,9 @@ ANCHOR = 32
 PART = 1_000_000
 #: Text that a task sorts at once, unless one anchor has more.
 SORTED_BYTES = 4_000_000
-#: Different segments of one anchor beyond which runs are told apart by their hashes alone.
-MANY = 1_000
+#: An anchor with more different segments than this has them cut into cells of so many
+#: runs, and a cell that is met as often into single runs.
+MANY, CELLS = 1_000, (8, 1)
 BASE = MIX | np.uint64(1)
 #: Its inverse modulo 2 to the power 64.
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -151,7 +154,10 @@ def repeated(data: np.ndarray, start: np.ndarray, group: np.ndarray, length: int
     return out
 
 
+#: Two hashes name a text.
 KEY = "k long, l long"
+SEGMENT = ["k", "l", "at", "runs", "ahead", "anchor", "content"]
+SEGMENTS = f"{KEY}, at long, runs int, ahead int, anchor long, content long"
 
 
 def find_segments(docs: DataFrame, text: str, length: int) -> DataFrame:
@@ -163,40 +169,50 @@ def find_segments(docs: DataFrame, text: str, length: int) -> DataFrame:
             for lo, _, data, offsets in pieces(batch["t"]):
                 for doc, at, runs, ahead, anchor, content in segments(data, offsets, length):
                     columns = [k[lo + doc], l[lo + doc], at, runs.astype(np.int32), ahead.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["k", "l", "at", "runs", "ahead", "anchor", "content"])
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), SEGMENT)
 
-    return docs.select("k", "l", F.col(text).alias("t")).mapInArrow(found, f"{KEY}, at long, runs int, ahead int, anchor long, content long")
+    return docs.select("k", "l", F.col(text).alias("t")).mapInArrow(found, SEGMENTS)
+
+
+def asked_texts(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """The texts that some segments stand in, with these segments."""
+    asked = wanted.groupBy("k", "l").agg(F.collect_list(F.struct("at", "runs", "ahead", "anchor")).alias("asked"))
+    return docs.select("k", "l", F.col(text).cast("binary").alias("t")).join(asked, ["k", "l"])
 
 
 def cut_texts(docs: DataFrame, text: str, wanted: DataFrame, length: int) -> DataFrame:
-    """The texts of the ``wanted`` segments; for those of very frequent anchors, each run
-    by itself with two hashes in place of its text."""
+    """Segments with their texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()
         for batch in batches:
             for k, l, t, asked in zip(batch["k"].to_pylist(), batch["l"].to_pylist(), batch["t"], batch["asked"]):
-                data, out = t.as_buffer().to_pybytes(), []
+                data = t.as_buffer()
+                out = [(k, l, *s.values(), data.slice(s["at"], s["runs"] + length - 1).to_pybytes()) for s in asked.as_py()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["k", "l", "at", "runs", "ahead", "anchor", "piece"])
+
+    return asked_texts(docs, text, wanted).mapInArrow(cut, f"{KEY}, at long, runs int, ahead int, anchor long, piece binary")
+
+
+def cut_cells(docs: DataFrame, text: str, wanted: DataFrame, length: int, width: int) -> DataFrame:
+    """Segments cut at every ``width``-th place before their anchor.  What all runs of a
+    cell have in common is its anchor from now on."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, l, t, asked in zip(batch["k"].to_pylist(), batch["l"].to_pylist(), batch["t"], batch["asked"]):
+                data = np.frombuffer(t.as_buffer(), np.uint8)
                 for s in asked.as_py():
-                    piece = data[s["at"] : s["at"] + s["runs"] + length - 1]
-                    if not s["many"]:
-                        out.append((k, l, s["at"], s["runs"], s["ahead"], s["anchor"], None, piece))
-                        continue
-                    one = np.frombuffer(piece, np.uint8)
-                    a, b = (Prefixes(x).hash(slice(None), length) for x in (one, one ^ np.uint8(165)))
-                    out += [(k, l, s["at"] + i, 1, 0, x, y, None) for i, (x, y) in enumerate(zip(mix(a).view(np.int64).tolist(), mix(b).view(np.int64).tolist()))]
-                    if len(out) > 10_000:
-                        yield rows(out)
-                        out = []
-                if out:
-                    yield rows(out)
-
-    def rows(found: list[tuple]) -> pa.RecordBatch:
-        types = pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], ["k", "l", "at", "runs", "ahead", "anchor", "second", "piece"])
-
-    asked = wanted.groupBy("k", "l").agg(F.collect_list(F.struct("at", "runs", "ahead", "anchor", "many")).alias("asked"))
-    texts = docs.select("k", "l", F.col(text).cast("string").cast("binary").alias("t")).join(asked, ["k", "l"])
-    return texts.mapInArrow(cut, f"{KEY}, at long, runs int, ahead int, anchor long, second long, piece binary")
+                    prefixes = Prefixes(data[s["at"] : s["at"] + s["runs"] + length - 1])
+                    cell, first, runs = np.unique((s["ahead"] - np.arange(s["runs"])) // width, return_index=True, return_counts=True)
+                    ahead = s["ahead"] - first
+                    own = np.uint64(s["anchor"] % 2**64)
+                    anchor = mix(prefixes.hash(s["ahead"] - width * cell, length - width + 1) ^ mix(own + cell.astype(np.uint64)))
+                    content = mix(prefixes.hash(first, runs + length - 1) + mix((runs * 2**20 + ahead).astype(np.uint64)))
+                    columns = [np.full(len(cell), k), np.full(len(cell), l), first + s["at"], runs.astype(np.int32), ahead.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), SEGMENT)
+
+    return asked_texts(docs, text, wanted).mapInArrow(cut, SEGMENTS)
 
 
 def sort_pieces(found: DataFrame, length: int) -> DataFrame:
@@ -234,14 +250,25 @@ def sort_pieces(found: DataFrame, length: int) -> DataFrame:
         if held:
             yield judged(held)
 
-    ordered = found.filter("piece IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.select("k", "l", "at", "runs", "ahead", "anchor", "piece").mapInArrow(sorted_pieces, f"{KEY}, a long, b long")
+    ordered = found.repartition("anchor").sortWithinPartitions("anchor")
+    return ordered.mapInArrow(sorted_pieces, f"{KEY}, a long, b long")
 
 
 def binary_pieces(column: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     return pieces(pa.concat_arrays([c.cast(pa.large_binary()).view(pa.large_string()) for c in column.chunks]), 2**40)
 
 
+def match_segments(every: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The parts of texts whose whole segment is found again; and one segment of each
+    content whose anchor is found with other contents, of which there are ``kinds``."""
+    counts = every.groupBy("anchor", "content").agg(F.count("*").alias("n"))
+    kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).filter("all > 1")
+    matched = saved(counts.join(kinds, "anchor").select("anchor", "content", "n", "kinds"), "matched")
+    found = saved(every.join(matched, ["anchor", "content"]), "found")
+    whole = found.filter("n > 1").select("k", "l", F.col("at").alias("a"), (F.col("at") + F.col("runs") + length - 1).alias("b"))
+    return whole, saved(found.filter("kinds > 1").dropDuplicates(["anchor", "content"]), "open")
+
+
 def find_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200, into: str = "repeats") -> DataFrame:
     """Add the column ``into``: the parts of each text covered by a run of ``length``
     bytes that also starts anywhere else, in this or another row.
@@ -251,18 +278,15 @@ def find_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length
     its text are copies like any others.  An existing column ``into`` is replaced."""
     own = [F.xxhash64(F.lit(seed), F.col(id).cast("string"), F.col(text)).alias(name) for seed, name in ((1, "k"), (2, "l"))]
     named = docs.filter(F.octet_length(text) >= length).select(*own, F.col(text).alias("t"))
-    every = saved(find_segments(named, "t", length), "segments")
-    counts = every.groupBy("anchor", "content").agg(F.count("*").alias("n"))
-    kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).filter("all > 1")
-    matched = saved(counts.join(kinds, "anchor").select("anchor", "content", "n", "kinds"), "matched")
-    found = saved(every.join(matched, ["anchor", "content"]), "found")
-    whole = found.filter("n > 1").select("k", "l", F.col("at").alias("a"), (F.col("at") + F.col("runs") + length - 1).alias("b"))
-    open = found.filter("kinds > 1").dropDuplicates(["anchor", "content"]).withColumn("many", F.col("kinds") > MANY)
-    texts = saved(cut_texts(named, "t", open, length), "texts")
-    frequent = texts.filter("piece IS NULL")
-    again = frequent.groupBy("anchor", "second").count().filter("count > 1")
-    frequent = frequent.join(again, ["anchor", "second"]).select("k", "l", F.col("at").alias("a"), (F.col("at") + length).alias("b"))
-    parts = whole.union(sort_pieces(texts, length)).union(frequent).groupBy("k", "l").agg(F.array_sort(F.collect_list(F.struct("a", "b"))).alias("parts"))
+    parts, level = [], saved(find_segments(named, "t", length), "segments")
+    for width in (*CELLS, None):
+        whole, open = match_segments(level, length)
+        few, often = open.filter(F.col("kinds") <= MANY), open.filter(F.col("kinds") > MANY)
+        parts += [whole, saved(sort_pieces(cut_texts(named, "t", few, length), length), "sorted")]
+        if not width or often.isEmpty():
+            break
+        level = saved(cut_cells(named, "t", often, length, width), "cells")
+    parts = reduce(DataFrame.union, parts).groupBy("k", "l").agg(F.array_sort(F.collect_list(F.struct("a", "b"))).alias("parts"))
 
     @F.arrow_udf("array<struct<start:long,end:long>>")
     def merged(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

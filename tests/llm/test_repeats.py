@@ -55,7 +55,7 @@ def corpus():
 
 def test_equals_count_of_all_strings(spark, monkeypatch):
     check(spark, corpus())
-    monkeypatch.setattr(repeats, "MANY", 3)  # runs of frequent anchors by their hashes
+    monkeypatch.setattr(repeats, "MANY", 3)  # most anchors count as frequent
     monkeypatch.setattr(repeats, "PART", 5000)
     check(spark, corpus())
 
