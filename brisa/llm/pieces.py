@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,27 +24,30 @@ from brisa.sources.tables import table_path
 
 #: How models write a space; a text's own such character is written in bytes.
 SPACE, OWN = 0x2581, 0x110000
-#: Longer runs without a space are cut into parts of this size.
+#: Longer runs without a space are cut where no piece can stand across.
 LONGEST = 32
 FILTER_BITS = 19
 CERTAIN = 2**31 - 1
 #: Places of all words whose lattices a task remembers at once.
-REMEMBERED = 1_500_000
-#: Characters of a batch that are handled at once.
-PART = 500_000
+REMEMBERED = 300_000
+#: Characters that are handled at once, and rows at most.
+PART, ROWS = 200_000, 1000
 
 
 class Vocabulary(NamedTuple):
     """Piece hashes in order with their ids; for each value of the first
     ``FILTER_BITS`` bits of a hash, whether a piece (2) or a beginning of one (1)
-    may have it; the weight of each id and the bytes it stands for."""
+    may have it; the weight of each id, that of an unknown character, and the bytes each
+    id stands for; and the pairs of characters that stand next to each other in a piece."""
 
     hashes: np.ndarray
     ids: np.ndarray
     filter: np.ndarray
     weight: np.ndarray
+    unknown: float
     first_byte: int
     spelled: list[bytes]
+    pairs: np.ndarray
 
 
 def character_codes(c: np.ndarray) -> np.ndarray:
@@ -51,8 +55,10 @@ def character_codes(c: np.ndarray) -> np.ndarray:
 
 
 def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
-    """The pieces of a SentencePiece model file with byte pieces.  A piece's weight
-    falls with its rank, to the power ``sharpness``: 0 treats all alike."""
+    """The pieces of a SentencePiece model file with byte pieces.  A piece weighs what
+    the model's scores say: its probability in a unigram model; in one of merges, whose
+    scores only rank them, a weight that falls with the rank.  Either is taken to the
+    power ``sharpness``: 0 treats all pieces alike."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
@@ -70,9 +76,17 @@ def load_vocabulary(path: str, sharpness: float = 1.0) -> Vocabulary:
     possible = np.zeros(2**FILTER_BITS, np.uint8)
     possible[np.array([h for chain in chains for h in chain[:-1]], np.uint64) >> np.uint64(64 - FILTER_BITS)] = 1
     possible[hashes >> np.uint64(64 - FILTER_BITS)] |= 2
-    weight = np.r_[(np.arange(size) + 1.0) ** -sharpness, np.full(OWN + 1, (size + 1.0) ** -sharpness)]
+    scores = np.array([model.get_score(i) for i in range(size)])
+    ranked = (scores[usual] == np.round(scores[usual])).all()
+    weight = (np.arange(size) + 1.0) ** -sharpness if ranked else np.exp(scores * sharpness)
+    unknown = (size + 1.0) ** -sharpness if ranked else float(weight[usual].min())
+    pairs = np.unique(np.array([pair_code(ord(a), ord(b)) for i in usual for a, b in zip(names[i], names[i][1:])], np.int64))
     first_byte = next(i for i in range(size) if model.is_byte(i))
-    return Vocabulary(hashes[order], np.array(usual, np.int32)[order], possible, weight, first_byte, spelled)
+    return Vocabulary(hashes[order], np.array(usual, np.int32)[order], possible, weight, unknown, first_byte, spelled, pairs)
+
+
+def pair_code(a, b):
+    return a * 2**21 + b
 
 
 def running_hashes(name: str) -> list[int]:
@@ -126,15 +140,16 @@ def build_lattice(chars: np.ndarray, start: np.ndarray, size: np.ndarray, words:
     order = np.argsort(after, kind="stable")
     begin, after, piece = begin[order], after[order], piece[order]
     before = begin + word[begin]
-    share = words.weight[piece]  # unknown characters, below 0, weigh as little as the last pieces
-    total = np.zeros(len(chars) + len(size))
-    total[start + np.arange(len(size))] = 1.0
-    steps = offset[begin].astype(np.uint8)
+    # Logarithms, as the weights of all paths to the end of a very long word are tiny.
+    share = np.log(np.where(piece < 0, words.unknown, words.weight[piece]))
+    total = np.full(len(chars) + len(size), -np.inf)
+    total[start + np.arange(len(size))] = 0.0
+    steps = offset[begin]
     order = np.argsort(steps, kind="stable")
     for step in np.split(order, np.cumsum(np.bincount(steps))[:-1]):
-        share[step] *= total[before[step]]
-        np.add.at(total, after[step], share[step])
-    share /= total[after]
+        share[step] += total[before[step]]
+        np.logaddexp.at(total, after[step], share[step])
+    share = np.exp(share - total[after])
     # Whole numbers add up alike wherever a word stands among others.
     chance = np.cumsum((share * CERTAIN).astype(np.int64))
     ends = np.cumsum(np.bincount(after, minlength=len(total)))
@@ -187,13 +202,15 @@ def sample_pieces(texts: list[str], keys: np.ndarray, lattices: Lattices) -> tup
     begin[text_starts[text_starts < len(chars)]] = True
     start = np.flatnonzero(begin)
     size = np.diff(np.r_[start, len(chars)])
-    parts = -(-size // LONGEST)
-    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(start, parts) + LONGEST * number
-    size = np.diff(np.r_[start, len(chars)])
+    if (long := size > LONGEST).any():
+        inner = np.flatnonzero(np.repeat(long, size) & ~begin)
+        codes = pair_code(chars[inner - 1].astype(np.int64), chars[inner].astype(np.int64))
+        begin[inner[~np.isin(codes, lattices.words.pairs)]] = True
+        start = np.flatnonzero(begin)
+        size = np.diff(np.r_[start, len(chars)])
     # Equal words share one lattice.
     within = np.arange(len(chars)) - np.repeat(start, size)
-    powers = np.cumprod(np.full(LONGEST, MIX))
+    powers = np.cumprod(np.full(size.max(initial=1), MIX))
     spread = np.add.reduceat(character_codes(chars) * powers[within], start) if len(start) else np.zeros(0, np.uint64)
     hashes, one, same = np.unique(mix(spread + size.astype(np.uint64)), return_index=True, return_inverse=True)
     goal = lattices.find(hashes, chars, start[one], size[one])[same]
@@ -241,30 +258,44 @@ def spell_unknown(pieces: np.ndarray, begins: np.ndarray, words: Vocabulary) ->
     return out, np.r_[0, ends][begins]
 
 
-def encode_pieces(docs: DataFrame, words: Vocabulary, id: str = "doc_id", text: str = "text", into: str = "pieces", seed: int = 3) -> DataFrame:
-    """Add the column ``into``: one sampled segmentation of each text, as piece ids.
+def spell(ids: np.ndarray, begins: np.ndarray, spelled: list[bytes]) -> list[bytes]:
+    """The UTF-8 bytes of several texts, whose pieces begin at ``begins``."""
+    return [b"".join(map(spelled.__getitem__, ids[a:b].tolist()))[1:] for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())]
 
-    It depends on the text, the row's id and ``seed`` only; repeated rows get the
-    same one.  As usual for such models, a space is put before the text.  Null
-    texts give null and empty texts no pieces.  An existing column named ``into``
-    is replaced."""
 
-    @F.arrow_udf("array<int>")
-    def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        lattices = Lattices(words)
-        for texts, keys in batches:
-            values, numbers = texts.to_pylist(), keys.to_numpy(zero_copy_only=False)
-            sizes = np.cumsum([len(t or "") for t in values])
-            groups = np.split(np.arange(len(values)), np.flatnonzero(np.diff(sizes // PART)) + 1)
-            ids, begins = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for rows in groups if len(values) else []:
-                found, begin = sample_pieces([values[i] or "" for i in rows], numbers[rows], lattices)
-                ids.append(found.astype(np.int32))
-                begins.append(begin[1:] + begins[-1][-1])
-            offsets = pa.array(np.concatenate(begins).astype(np.int32), mask=np.r_[[t is None for t in values], False].astype(bool))
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+def encode_pieces(
+    docs: DataFrame, words: Vocabulary, id: str = "doc_id", text: str = "text", into: str = "pieces", exact: str | None = None, seed: int = 3
+) -> DataFrame:
+    """Add the column ``into``: one sampled segmentation of each text, as piece ids; and
+    ``exact``, if named: whether they decode to the very text.
 
-    return docs.withColumn(into, encoded(F.col(text), F.xxhash64(F.lit(seed), F.col(id).cast("string"))))
+    A segmentation depends on the text, the row's id and ``seed`` only; repeated rows get
+    the same one.  As usual for such models, a space is put before the text.  Null texts
+    give null (which is exact) and empty texts no pieces.  Existing columns of these
+    names are replaced."""
+    made = {into: "array<int>"} | ({exact: "boolean"} if exact else {})
+    kept = [c for c in docs.columns if c not in made]
+    rows = docs.select(*kept, F.xxhash64(F.lit(seed), F.col(id).cast("string")).alias("__key"), F.col(text).cast("string").alias("__text"))
+    schema = docs.select(*kept, *(F.lit(None).cast(kind).alias(name) for name, kind in made.items())).schema
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattices = Lattices(words)
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(batch["__text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+            at = 0
+            while at < batch.num_rows:  # texts and pieces of few rows are held at once
+                end = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PART, "right"))
+                part = batch.slice(at, min(max(end - at, 1), ROWS))
+                at += part.num_rows
+                texts = part["__text"].to_pylist()
+                ids, begins = sample_pieces([t or "" for t in texts], part["__key"].to_numpy(), lattices)
+                offsets = pa.array(begins.astype(np.int32), mask=np.r_[[t is None for t in texts], False].astype(bool))
+                columns = [*part.columns[: len(kept)], pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))]
+                if exact:
+                    columns.append(pa.array([(t or "").encode("utf-8", "surrogatepass") == b for t, b in zip(texts, spell(ids, begins, words.spelled))]))
+                yield pa.RecordBatch.from_arrays(columns, [*kept, *made])
+
+    return rows.mapInArrow(encoded, schema)
 
 
 def decode_pieces(pieces: Column, words: Vocabulary) -> Column:
@@ -274,11 +305,9 @@ def decode_pieces(pieces: Column, words: Vocabulary) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            ids, out = batch.flatten().to_numpy(zero_copy_only=False), []
-            ends = np.cumsum([0, *(len(row) if row.is_valid else 0 for row in batch)])
-            for valid, a, b in zip(batch.is_valid().to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
-                out.append(b"".join(map(spelled.__getitem__, ids[a:b].tolist()))[1:] if valid else None)
-            yield pa.array(out, pa.binary())
+            begins = np.cumsum([0, *(len(row) if row.is_valid else 0 for row in batch)])
+            texts = spell(batch.flatten().to_numpy(zero_copy_only=False), begins, spelled)
+            yield pa.array(texts, pa.binary(), mask=~batch.is_valid().to_numpy(zero_copy_only=False))
 
     return F.decode(decoded(pieces), "UTF-8")
 
@@ -290,7 +319,5 @@ def piece_report(spark: SparkSession, folder: str, model: str | None = None) ->
     that the environment variable ``TOKENIZER_DIR`` names."""
     words = load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
-    encoded = encode_pieces(docs, words)
-    return encoded.select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.col("text").eqNullSafe(decode_pieces(F.col("pieces"), words)).alias("exact")
-    )
+    encoded = encode_pieces(docs, words, exact="exact")
+    return encoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "exact")
