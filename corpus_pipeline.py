@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sampled segmentation of every document: ``doc_id, source, pieces``."""
     words = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.encode_pieces(docs, words).select("doc_id", "source", "pieces")
+    return pieces.encode_pieces(docs.select("doc_id", "source", "text"), words).drop("text")
 
 
 STAGES = [
