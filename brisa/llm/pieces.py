@@ -141,7 +141,7 @@ def build_lattice(chars: np.ndarray, start: np.ndarray, size: np.ndarray, words:
     begin, after, piece = begin[order], after[order], piece[order]
     before = begin + word[begin]
     # Logarithms, as the weights of all paths to the end of a very long word are tiny.
-    share = np.log(np.where(piece < 0, words.unknown, words.weight[piece]))
+    share = np.log(np.where(piece < 0, words.unknown, words.weight[np.maximum(piece, 0)]))
     total = np.full(len(chars) + len(size), -np.inf)
     total[start + np.arange(len(size))] = 0.0
     steps = offset[begin]
