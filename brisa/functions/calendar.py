@@ -76,21 +76,15 @@ def add_holiday_flag(
     By default the national calendar is evaluated as an expression on each
     date, which stays inside generated code and needs no join.  A caller's own
     holiday table (a ``holiday`` date column, e.g. regional holidays) is
-    de-duplicated and joined instead; it is broadcast only when it has at most
-    ``max_broadcast_rows`` rows, otherwise Spark picks the join.
+    de-duplicated and joined instead.
     """
     if holidays is None:
         return df.withColumn(name, is_national_holiday(day_col))
     marks = holidays.select(F.col("holiday").alias("__holiday")).distinct()
-    small = marks.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    side = F.broadcast(marks) if small else marks
-    out = df.join(side, F.col(day_col) == F.col("__holiday"), "left")
+    out = df.join(marks, F.col(day_col) == F.col("__holiday"), "left")
     return out.withColumn(name, F.col("__holiday").isNotNull()).drop("__holiday")
 
 
-MAX_BROADCAST_ROWS = 100_000
-
-
 def holidays_for_years(years: DataFrame) -> DataFrame:
     """Holiday dates for the years in column ``y`` of ``years``."""
     fixed = [F.make_date(F.col("y"), F.lit(m), F.lit(d)) for m, d in FIXED_HOLIDAYS]

@@ -87,6 +87,13 @@ def _materialise(params: DataFrame) -> DataFrame:
     return fixed
 
 
+def _reference(x: Column, weight: Column, method: str) -> tuple[Column, Column]:
+    """Aggregates of a group: the sign its values share (0 if none) and their mean logarithm."""
+    logs = F.log(x) if method == "box-cox" else F.log1p(F.abs(x))
+    side = F.when(F.min(x) >= 0, 1).when(F.max(x) < 0, -1).otherwise(0)
+    return side.alias("__side"), (F.sum(logs * weight) / F.sum(weight)).alias("__ref")
+
+
 def _log_variance(method: str, lam: Column) -> tuple[Column, Column]:
     """The transform of ``__x`` for ``lam``, divided by a factor of its group, and the
     logarithm of that factor's square.
@@ -124,9 +131,7 @@ def fit_power_lambda(
     # count aggregate combines map-side before its shuffle.
     vals = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__w"))
     vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
-    logs = F.log("__x") if method == "box-cox" else F.log1p(F.abs("__x"))
-    side = F.when(F.min("__x") >= 0, 1).when(F.max("__x") < 0, -1).otherwise(0)
-    means = vals.groupBy(*by).agg(side.alias("__side"), (F.sum(logs * F.col("__w")) / F.sum("__w")).alias("__ref"))
+    means = vals.groupBy(*by).agg(*_reference(F.col("__x"), F.col("__w"), method))
     counted, vals = vals, _attach(vals, _materialise(means), by).persist(StorageLevel.MEMORY_AND_DISK)
     lo, hi = START
     candidates = F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("__i")
@@ -210,12 +215,16 @@ def power_transform(
 ) -> DataFrame:
     """Power-transform ``value_col`` per group with its fitted lambda, then
     standardise (population sd; 0 when the sd is 0).  Adds ``lambda`` and
-    ``out_col``; rows with a null value keep a null transform."""
+    ``out_col``; rows with a null value keep a null transform.
+
+    Standardised values do not depend on the transform's scale, so it is taken relative to
+    the group's mean logarithm, which keeps its digits for steep lambdas."""
     by = list(by)
     lambdas = lambdas if lambdas is not None else fit_power_lambda(long, by, value_col, method)
-    g = TRANSFORMS[method]
-    rows = _attach(long, lambdas.select(*by, "lambda"), by)
-    rows = rows.withColumn("__g", g(q(value_col), F.col("lambda")))
+    known = long.where(q(value_col).isNotNull())
+    means = known.groupBy(*by).agg(*_reference(q(value_col), F.lit(1), method))
+    rows = _attach(_attach(long, lambdas.select(*by, "lambda"), by), means, by).withColumn("__x", q(value_col))
+    rows = rows.withColumn("__g", _log_variance(method, F.col("lambda"))[0]).drop("__x", "__side", "__ref")
     moments = rows.groupBy(*by).agg(F.avg("__g").alias("__gm"), F.stddev_pop("__g").alias("__gs"))
     out = _attach(rows, moments, by)
     z = (

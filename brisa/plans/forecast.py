@@ -91,3 +91,11 @@ def baseline_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     prediction = scored.agg(F.max("prediction").alias("prediction"))
     lambdas = spark.createDataFrame(model.stages[2].fitted(), "feature string, lambda double")
     return with_scalars(lambdas, prediction).select("feature", "lambda", "prediction")
+
+
+def revenue_model_forecast_60d(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue for the next 60 days from its trend and seasons, and the same for the
+    last 60 days as if they were not known yet, beside the mean baseline."""
+    from brisa.operators.seasonal import forecast_series
+
+    return forecast_series(daily_revenue(spark, folder), HORIZON)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["purchases", "buyers", "rental_listings", "listing_reviews", "listing_feed_lines"]
+TABLES = ["purchases", "buyers", "rental_listings", "listing_reviews", "listing_feed_lines", "guest_reviews"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -71,3 +71,23 @@ def test_standard_scale(spark):
     got = sorted((r.g, r.z_x) for r in standard_scale(df, ["x"], ["g"]).collect() if r.z_x is not None)
     assert got == [("a", -1.0), ("a", 1.0), ("b", 0.0), ("b", 0.0)]
     assert standard_scale(df, ["x"], ["g"]).where(F.col("x").isNull()).collect()[0].z_x is None
+
+
+def test_steep_lambdas_keep_their_digits(spark, small_dir):
+    """Every room type and numeric column of the listings, narrow ones like coordinates included."""
+    from brisa.plans import listings
+
+    rows = listings._category_transformed(spark, small_dir).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.room_type, r.column_name), []).append((r.value, r.transformed, r["lambda"]))
+    assert len(groups) == 32
+    for name, found in groups.items():
+        x, z, lam = np.array(found, dtype=np.longdouble).T
+        sign = 1 if (x >= 0).all() else -1
+        logs, power = np.log1p(np.abs(x)), lam[0] if sign > 0 else 2 - lam[0]
+        assert (x * sign >= 0).all()
+        spread = logs - logs.mean()
+        g = sign * (spread if abs(power) < 1e-12 else np.expm1(power * spread) / power)
+        want = (g - g.mean()) / g.std() if g.std() else 0 * g
+        assert np.allclose(z.astype(float), want.astype(float), atol=1e-4), name
