@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.llm.store import thinned
+from brisa.llm.store import piece_of, thinned
 from brisa.session import fresh_path
 from brisa.sources.tables import table_path
 
@@ -55,8 +55,8 @@ def warc_record(id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def build_dictionary(pages: DataFrame, id: str, url: str, body: str, rows: int = 400, chars: int = 20_000, size: int = 65_536) -> bytes:
-    """A dictionary from the records of about ``rows`` pages, ``chars`` characters of each."""
-    sample = thinned(pages.select(id, url, F.substring(F.coalesce(F.col(body), F.lit("")), 1, chars).alias("b")), id, rows).sort(id).collect()
+    """A dictionary from the records of about ``rows`` pages, ``chars`` characters from anywhere in each."""
+    sample = thinned(pages.select(id, url, piece_of(F.coalesce(F.col(body), F.lit("")), F.col(id), chars).alias("b")), id, rows).sort(id).collect()
     records = [warc_record(row[0], row[1], row[2].encode(), None) for row in sample]
     try:
         return zstandard.train_dictionary(size, records).as_bytes()

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brisa.llm.store import thinned
+from brisa.llm.store import piece_of, thinned
 from brisa.sources.tables import table_path
 
 #: Matches of three bytes pay in texts of a few words.
@@ -22,12 +22,12 @@ SETTINGS = dict(window_log=17, hash_log=17, chain_log=16, search_log=3, min_matc
 def learn_dictionaries(
     docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = 60, size: int = 60_000
 ) -> dict[str, bytes]:
-    """Up to ``size`` bytes of text per language, from about ``rows`` documents
+    """Up to ``size`` bytes of text per language, from anywhere in about ``rows`` documents
     each, in small letters.  Languages with more documents come first."""
     docs, pieces = docs.filter(F.col(text).isNotNull()).select(id, text, lang), defaultdict(list)
     found = thinned(docs, id, rows, lang)
     known = docs.filter(F.col(lang).isNotNull()).groupBy(lang).count().collect()
-    for row in found.select(F.col(lang).alias("lang"), F.lower(F.substring(F.col(text), 1, 4 * size // rows)).alias("t"), id).sort(id).collect():
+    for row in found.select(F.col(lang).alias("lang"), F.lower(piece_of(F.col(text), F.col(id), 4 * size // rows)).alias("t"), id).sort(id).collect():
         pieces[row.lang].append(row.t)
     return {name: "\n".join(pieces[name]).encode()[:size] for name, _ in sorted(known, key=lambda r: (-r[1], r[0]))}
 

@@ -58,7 +58,7 @@ def mix_sources(
     text: str = "text",
     weights: Sequence[float] = (5, 2, 1),
     most: int = 3,
-    block_words: int = 32,
+    block_words: int = 1,
     shard_words: int = 100_000,
     seed: int = 11,
 ) -> DataFrame:
@@ -68,8 +68,7 @@ def mix_sources(
 
     The mix is as large as ``docs``.  Sources, in the order of their names with
     null last, weigh ``weights`` in turn; none is repeated more than ``most``
-    times.  Blocks have ``block_words`` words, fewer in a small corpus, and may cut
-    through documents.  One row per source reaches the driver,
+    times.  Blocks have ``block_words`` words and may cut through documents.  One row per source reaches the driver,
     which sends the plan, just as small, to all tasks.  Null and empty
     texts have size 0 and give nothing; every row counts for itself, also when ids
     repeat; columns of the four names are replaced.
@@ -80,7 +79,7 @@ def mix_sources(
     found.sort(key=lambda r: (r.s is None, str(r.s).encode()))
     sizes, total = [r.n for r in found], sum(r.n for r in found)
     targets = spread(sizes, [w for w, _ in zip(cycle(weights), found)], total, most)
-    block = max(1.0, min(float(block_words), total / 65536))
+    block = float(block_words)
     quotas = apportion(targets, round(total / block))
     plan = docs.sparkSession.createDataFrame(
         [(r.s, r.n, t, q, max(1, -(-r.n // shard_words))) for r, t, q in zip(found, targets, quotas)],
@@ -121,11 +120,12 @@ def _taken_before(word: Column, seed: int) -> Column:
 def mixed_documents(docs: DataFrame, id: str = "doc_id", **options) -> DataFrame:
     """The mix itself: every document as often as its taken words fill it, a part
     of a document counting as a whole one with that probability (seeded)."""
-    mixed = mix_sources(docs, id=id, **options)
+    own = {c: f"{c} of the document" for c in ("size", "source_size", "target", "taken") if c in docs.columns}
+    mixed = mix_sources(docs.withColumnsRenamed(own), id=id, **options)
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(29), F.col(id).cast("string")), 11) / F.lit(2.0**53)
     copies = F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + chance).cast("int")
     repeated = F.explode(F.array_repeat(F.lit(0), copies)).alias("__copy")
-    return mixed.select(*(mixed[c] for c in docs.columns), repeated).drop("__copy")
+    return mixed.select(*(mixed[own.get(c, c)].alias(c) for c in docs.columns), repeated).drop("__copy")
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ ordinary identifiers by two character Markov models."""
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,16 @@ PATTERNS = {"assign": (ASSIGNED, 6), "access": (r"AKIA[A-Z0-9]+", 20), "hex": (r
 #: What the Markov models judge: runs of these characters with a digit and a letter.
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Places of an array that are added up together.
+PART = 64
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
-def labelled_strings(docs: DataFrame, id: str, text: str, rows: int = 200, chars: int = 4000) -> DataFrame:
+def labelled_strings(docs: DataFrame, id: str, text: str, rows: int = 200) -> DataFrame:
     """``value, random``: strings to train on.  Ordinary ones are the words of
-    about ``rows`` documents (``chars`` characters of each), without what a
-    credential pattern matches; random ones are ``rows`` digests each in
+    about ``rows`` documents, without what a credential pattern matches; random ones are ``rows`` digests each in
     hexadecimal and base64."""
-    clean = F.substring(F.col(text), 1, chars)
+    clean = F.col(text)
     for pattern, _ in PATTERNS.values():
         clean = F.regexp_replace(clean, pattern, " ")
     words = thinned(docs.select(id, text), id, rows).select(
@@ -61,18 +63,33 @@ def train_ratios(samples: DataFrame, value: str = "value", random: str = "random
     return [math.log(r / o) for r, o in zip(share[True], share[False])]
 
 
-def _spans(text: Column, found: Column, pattern: str, kind: str, rank: int) -> Column:
-    """Places of all matches: the lengths of the pieces between them add up."""
-    steps = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("size"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of an array of whole numbers up to each place, from 0.
+
+    The array is taken in short parts, so time grows with its length, not the square."""
+
+    def parts(cut: Column) -> Column:
+        whole = F.transform(cut, lambda part: F.aggregate(part, F.lit(0), combine))
+        return with_value(whole, lambda totals: F.flatten(F.transform(cut, lambda part, i: with_value(
+            F.aggregate(F.slice(totals, F.lit(1), i), F.lit(0), combine),
+            lambda before: F.transform(part, lambda _, k: F.aggregate(F.slice(part, F.lit(1), k + 1), before, combine)),
+        ))))
 
-    def step(state: Column, piece: Column) -> Column:
-        begin = state.at + piece.gap
-        end = begin + F.coalesce(piece["size"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.array_append(state.spans, span).alias("spans"))
+    numbers = lambda v: F.sequence(F.lit(0), F.floor(F.greatest(F.size(v) - 1, F.lit(0)) / PART).cast("int"))
+    return with_value(values, lambda v: with_value(F.transform(numbers(v), lambda i: F.slice(v, i * PART + 1, F.lit(PART))), parts))
 
-    return F.slice(F.aggregate(steps, start, step, lambda s: s.spans), F.lit(1), F.size(found))
+
+def _spans(text: Column, found: Column, pattern: str, kind: str, rank: int) -> Column:
+    """Places of all matches: the lengths of the pieces between them add up."""
+    sizes = F.transform(found, F.length)
+    steps = F.zip_with(F.slice(F.transform(F.split(text, pattern, -1), F.length), F.lit(1), F.size(found)), sizes, lambda gap, size: gap + size)
+    span = lambda end, size: F.struct((end - size).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+    return F.zip_with(running(steps, lambda a, b: a + b), sizes, span)
 
 
 def find_secrets(
@@ -115,12 +132,21 @@ def find_secrets(
         return F.when(F.size(own[kind]) > 0, F.transform(picked, lambda x: x.span)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     out = out.withColumns({own[kind]: kept(kind) for kind in kinds})
-    fixed = F.concat(*(F.col(own[kind]) for kind in PATTERNS))
-    fresh = F.when(
-        F.size(own["random"]) > 0,
-        F.filter(own["random"], lambda r: ~F.exists(fixed, lambda s: (s.start < r.end) & (r.start < s.end))),
-    ).otherwise(F.col(own["random"]))
-    return out.withColumn(into, F.array_sort(F.concat(fixed, fresh))).drop(*own.values())
+    # In order, a random string overlaps a pattern's span if an earlier one reaches into
+    # it, or if the next span begins within it, as random strings don't overlap each other.
+    fixed_end = lambda s: F.when(s.kind == "random", 0).otherwise(s.end)
+
+    def apart(spans: Column) -> Column:
+        reach = running(F.transform(spans, fixed_end), lambda a, b: F.greatest(a, b))
+        free = F.transform(F.arrays_zip(spans.alias("span"), reach.alias("reach")), lambda x, i: F.struct(
+            x.span.alias("span"),
+            ((x.span.kind != "random") | ((x.reach <= x.span.start) & F.coalesce(F.get(spans, i + 1).start >= x.span.end, F.lit(True)))).alias("free"),
+        ))
+        return F.transform(F.filter(free, lambda x: x.free), lambda x: x.span)
+
+    spans = F.array_sort(F.concat(*(F.col(c) for c in own.values())))
+    found = F.when(F.size(own["random"]) > 0, with_value(spans, apart)).otherwise(spans)
+    return out.withColumn(into, found).drop(*own.values())
 
 
 def place(s: Column, i: Column) -> Column:
@@ -129,22 +155,20 @@ def place(s: Column, i: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets", mark: str = "[SECRET]") -> DataFrame:
-    """Put ``mark`` in place of every span of the text; overlapping spans share one mark."""
-    merged = F.aggregate(
-        spans,
-        F.array().cast("array<struct<start:int,end:int>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1)).end >= s.start),
-            F.array_append(
-                F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))),
-                F.struct(F.try_element_at(done, F.lit(-1)).start.alias("start"), F.greatest(F.try_element_at(done, F.lit(-1)).end, s.end).alias("end")),
-            ),
-        ).otherwise(F.array_append(done, F.struct(s.start.alias("start"), s.end.alias("end")))),
-    )
-    begins = F.concat(F.array(F.lit(0)), F.transform(merged, lambda s: s.end))
-    ends = F.concat(F.transform(merged, lambda s: s.start), F.array(F.length(text)))
-    pieces = F.transform(F.arrays_zip(begins.alias("a"), ends.alias("b")), lambda p: F.substring(F.col(text), p.a + 1, p.b - p.a))
-    return docs.withColumn(text, F.when(F.size(spans) > 0, F.array_join(pieces, mark)).otherwise(F.col(text)))
+    """Put ``mark`` in place of every span of the text; spans that overlap or touch share
+    one mark.  A null text stays null."""
+    spans = F.col(spans)
+    reach = running(F.transform(spans, lambda s: s.end), lambda a, b: F.greatest(a, b))
+
+    def masked(coded: Column, reach: Column) -> Column:
+        # Four bytes a character, so that each piece is found without reading up to it.
+        piece = lambda a, b: F.decode(F.substring(coded, 4 * a + 1, 4 * (b - a)), "UTF-32")
+        before = lambda i: F.when(i > 0, F.get(reach, i - 1)).otherwise(0)
+        kept = F.transform(spans, lambda s, i: F.when((s.start > before(i)) | (i == 0), F.concat(piece(before(i), s.start), F.lit(mark))).otherwise(""))
+        return F.concat(F.array_join(kept, ""), piece(F.get(reach, F.size(reach) - 1), F.octet_length(coded) / 4))
+
+    hidden = with_value(F.encode(F.col(text), "UTF-32"), lambda coded: with_value(reach, lambda ends: masked(coded, ends)))
+    return docs.withColumn(text, F.when(F.size(spans) > 0, hidden).otherwise(F.col(text)))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.session import fresh_path
@@ -35,6 +35,11 @@ def fixed_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.inline(cells))
 
 
+def piece_of(text: Column, id: Column, chars: int) -> Column:
+    """``chars`` characters of a text, or all if it has fewer, from a place that its id decides."""
+    return F.substring(text, F.pmod(F.xxhash64(F.lit(19), id.cast("string")), F.greatest(F.length(text) - chars + 1, F.lit(1))).cast("int") + 1, F.lit(chars))
+
+
 def thinned(df: DataFrame, id: str, rows: int, label: str | None = None) -> DataFrame:
     """About ``rows`` rows to fit a model on, or about that many for each value of
     ``label``: those whose id hashes below a threshold.  The sample spreads over
