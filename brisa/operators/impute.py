@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from brisa.functions.numeric import half_up_ceiling, round_half_even
 from brisa.operators.profile import group_modes
-from brisa.operators.relational import q
+from brisa.operators.relational import attach_groups, q
 
 ENTIRE_HOME = "Entire home/apt"
 PRIVATE_ROOM = "Private room"
@@ -44,7 +44,7 @@ def fill_mode(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFram
     """Fill nulls with the mode of the row's segment (smallest on ties); a
     segment without values leaves them null."""
     modes = segment_modes(df, by, cols)
-    joined = df.join(modes, list(by), "left")
+    joined = attach_groups(df, modes, by)
     filled = joined.withColumns({c: F.coalesce(q(c), F.col(f"mode_{c}")) for c in cols})
     return filled.select(*[q(c) for c in df.columns])
 
@@ -84,7 +84,7 @@ def repair_room_counts(df: DataFrame, room_col: str = "room_type", guests_col: s
     staged = _assign(staged, is_shared & bed.isNull(), {"bathrooms": zero, "bedrooms": zero, "beds": zero})
 
     modes = segment_modes(staged.where(room.isNotNull()), [room_col], ["bathrooms", "bedrooms"])
-    joined = staged.join(modes, [room_col], "left")
+    joined = attach_groups(staged, modes, [room_col])
     derived_beds = half_up_ceiling(q(guests_col))
     mode_bath, mode_bed = F.col("mode_bathrooms"), F.col("mode_bedrooms")
     uses_modes = is_entire | is_hotel
@@ -138,9 +138,6 @@ def fill_group_mean(df: DataFrame, col: str, levels: Sequence[Sequence[str]]) ->
             F.col("__m"),
             F.when(fills, F.col("__mean")).otherwise(F.col("__fill")).alias("__fill"),
         )
-    fill = stats.select(*[F.col(k).alias(f"__g_{k}") for k in finest], "__fill").where(F.col("__fill").isNotNull())
-    cond = F.lit(True)
-    for k in finest:
-        cond = cond & q(k).eqNullSafe(F.col(f"__g_{k}"))
-    out = df.join(fill, cond, "left").withColumn(col, F.coalesce(v, F.col("__fill")))
+    fill = stats.select(*finest, "__fill").where(F.col("__fill").isNotNull())
+    out = attach_groups(df, fill, finest).withColumn(col, F.coalesce(v, F.col("__fill")))
     return out.select(*[q(c) for c in df.columns])

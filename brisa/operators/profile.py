@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brisa.operators.relational import q, with_scalars
+from brisa.operators.relational import attach_groups, q, with_scalars
 
 DESCRIBE_PERCENTILES = (0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
 
@@ -251,7 +251,7 @@ def histogram(
         F.when(F.col("__lo") == F.col("__hi"), F.col("__hi") + 0.5).otherwise(F.col("__hi")).alias("__hi"),
     ).withColumn("__w", (F.col("__hi") - F.col("__lo")) / bins)
     vals = df.where(x.isNotNull()).select(*by, x.alias("__x"))
-    binned = vals.join(b, by, "inner") if by else with_scalars(vals, b)
+    binned = attach_groups(vals, b, by, "inner") if by else with_scalars(vals, b)
     idx = F.least(F.floor((F.col("__x") - F.col("__lo")) / F.col("__w")).cast("int") + 1, F.lit(bins))
     idx = F.greatest(idx, F.lit(1))
     counts = binned.groupBy(*by, idx.alias("bin")).agg(F.count(F.lit(1)).alias(count_name))
@@ -318,7 +318,7 @@ def exact_quantiles(
             ]
         ).alias("__br"),
     )
-    joined = join_groups(vals, brackets, by, "inner")
+    joined = attach_groups(vals, brackets, by, "inner") if by else with_scalars(vals, brackets)
     # Per row and quantile: below the bracket (kind 0), inside it (kind 1, keyed
     # by value) or above it (kind 2).  Below and above collapse to one row
     # each, keeping the nearest value to the bracket for a rank at its edge.
@@ -388,7 +388,7 @@ def boxplot_stats(df: DataFrame, col: str, by: Sequence[str] = (), whisker: floa
     fences = quartile_fences(df, col, by, whisker)
     vals = df.where(x.isNotNull()).select(*by, x.alias("__x"))
     bounds = fences.select(*by, "lower_fence", "upper_fence")
-    joined = vals.join(bounds, by, "inner") if by else with_scalars(vals, bounds)
+    joined = attach_groups(vals, bounds, by, "inner") if by else with_scalars(vals, bounds)
     inside = (F.col("__x") >= F.col("lower_fence")) & (F.col("__x") <= F.col("upper_fence"))
     ends = joined.groupBy(*by).agg(
         F.min(F.when(inside, F.col("__x"))).alias("lower_whisker"),

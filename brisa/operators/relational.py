@@ -84,6 +84,27 @@ def with_scalars(df: DataFrame, row: DataFrame) -> DataFrame:
     return df.withColumns({c: row.select(q(c)).scalar() for c in row.columns})
 
 
+#: Copies of a table of groups that rows are dealt to when it is joined to them.
+SALTS = 32
+
+
+def attach_groups(df: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with one row per group of ``by`` to the rows of these groups; a null
+    key is a group too.
+
+    Rows are dealt evenly to ``SALTS`` copies of the groups' table, so a group that holds
+    most rows is spread over tasks whether or not Spark broadcasts the table."""
+    groups = per_group.select(
+        *[q(b).alias(f"__by_{b}") for b in by], *[q(c) for c in per_group.columns if c not in by],
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__copy"),
+    )
+    dealt = df.withColumn("__salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+    same = F.col("__salt") == F.col("__copy")
+    for b in by:
+        same = same & q(b).eqNullSafe(F.col(f"__by_{b}"))
+    return dealt.join(groups, same, how).drop("__salt", "__copy", *[f"__by_{b}" for b in by])
+
+
 def keyed_join(
     left: DataFrame,
     right: DataFrame,

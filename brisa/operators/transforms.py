@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brisa.operators.relational import q, with_scalars
+from brisa.operators.relational import attach_groups, q, with_scalars
 from brisa.session import work_dir
 
 GRID = 65
@@ -51,7 +51,7 @@ def _attach(df: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame
 
     With no group key the statistics are a single row, attached as scalars."""
     if by:
-        return df.join(per_group, list(by), "left")
+        return attach_groups(df, per_group, by)
     return with_scalars(df, per_group)
 
 

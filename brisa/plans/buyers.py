@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brisa.operators import profile
 from brisa.operators.dedup import keep_first, keep_latest, later_duplicates
-from brisa.sources.delimited import csv_sink
+from brisa.session import fresh_path
+from brisa.sources.delimited import through_file
 from brisa.sources.tables import BUYERS, read_table
 
 FILE_ORDER = ["source_file", "sheet_row"]
@@ -15,13 +16,10 @@ RECORD_COLUMNS = ["customer_id", "segment", "balance", "state", "signup_at", "up
 
 
 def dedup_buyers_export(spark: SparkSession, folder: str) -> DataFrame:
-    """First row per customer_id (null is one value) in file order."""
-    return keep_first(read_table(spark, folder, BUYERS), "customer_id", FILE_ORDER)
-
-
-def write_buyers(customers: DataFrame, path: str) -> None:
-    """Save the customer table as comma-separated text with a header."""
-    csv_sink(customers, path, sep=",", first=["customer_id"])
+    """First row per customer_id (null is one value) in file order, saved as
+    comma-separated text with a header."""
+    customers = keep_first(read_table(spark, folder, BUYERS), "customer_id", FILE_ORDER)
+    return through_file(customers, fresh_path(spark, "customers"))
 
 
 def later_duplicate_buyers(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +41,6 @@ def buyer_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Latest customer record per id, merged into a versioned customer table
     under the work folder; the merged table is returned."""
     from brisa.operators.merge import VersionedTable
-    from brisa.session import fresh_path
 
     table = VersionedTable(spark, fresh_path(spark, "customers"))
     table.merge_latest(read_table(spark, folder, BUYERS), "customer_id", VERSION_ORDER)

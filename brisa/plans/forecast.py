@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brisa.operators.relational import with_scalars
 from brisa.plans.series import daily_revenue
+from brisa.sources.tables import written
 
 HORIZON = 60
 
@@ -36,11 +37,8 @@ def mean_baseline_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_horizon_60d(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast_days(fit_mean_baseline(daily_revenue(spark, folder)))
-
-
-def write_forecast(forecast: DataFrame, path: str) -> None:
-    forecast.write.mode("overwrite").parquet(path)
+    """The mean baseline's next 60 days, saved as a table."""
+    return written(forecast_days(fit_mean_baseline(daily_revenue(spark, folder))), "forecast")
 
 
 def forecast_by_channel_60d(spark: SparkSession, folder: str) -> DataFrame:

@@ -153,7 +153,7 @@ def listing_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Listings priced outside the 1.5 IQR fences of their room type."""
     df = listings(spark, folder).where(F.col("room_type").isNotNull() & F.col("price").isNotNull())
     fences = profile.quartile_fences(df, "price", ["room_type"]).select("room_type", "lower_fence", "upper_fence")
-    joined = df.select("id", "room_type", "price").join(fences, "room_type", "inner")
+    joined = relational.attach_groups(df.select("id", "room_type", "price"), fences, ["room_type"], "inner")
     return joined.where(
         (F.col("price") < F.col("lower_fence")) | (F.col("price") > F.col("upper_fence"))
     ).select("id", "room_type", "price", "lower_fence", "upper_fence")

@@ -11,8 +11,10 @@ from brisa.functions.text import first_token, fixed_channel
 from brisa.operators import profile, relational
 from brisa.operators.dedup import keep_first
 from brisa.operators.timeseries import resample_daily, window_features
-from brisa.sources.delimited import csv_sink
-from brisa.sources.tables import BUYERS, PURCHASES, read_table
+from brisa.session import fresh_path
+from brisa.sources.delimited import through_file
+from brisa.sources.schemas import PURCHASE_SCHEMA
+from brisa.sources.tables import BUYERS, PURCHASES, nan_to_null, read_table, table_path, written
 
 FEATURE_SIZES = (2, 3, 5, 7)
 
@@ -39,17 +41,12 @@ def daily_sales_frame(purchases: DataFrame) -> DataFrame:
 
 
 def daily_sales_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecast-ready daily revenue table of a data folder.
-
-    One series leaves the window in a single partition already in day order,
-    so no final sort is added; writers sort when they need to."""
-    return daily_sales_frame(read_table(spark, folder, PURCHASES))
-
-
-def write_daily_sales(daily: DataFrame, path: str) -> None:
-    """Save the daily table as comma-separated text, day first, nulls empty.
-    The table has one row per day, so it is written as one file."""
-    csv_sink(daily.orderBy("day"), path, sep=",", first=["day"], single_file=True)
+    """The forecast-ready daily revenue table of a data folder, saved as
+    comma-separated text: day first, nulls empty.  It has one row per day, so it
+    is one file."""
+    purchases = nan_to_null(spark.read.schema(PURCHASE_SCHEMA).parquet(table_path(folder, PURCHASES)))
+    daily = daily_sales_frame(purchases).orderBy("day")
+    return through_file(daily, fresh_path(spark, "daily-sales"), first=["day"], single_file=True)
 
 
 # ---------------------------------------------------------------------------
@@ -98,12 +95,8 @@ def enrich_frame(purchases: DataFrame) -> DataFrame:
 
 
 def enrich_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_frame(read_table(spark, folder, PURCHASES))
-
-
-def write_enriched_purchases(enriched: DataFrame, path: str) -> None:
-    """Save the enriched purchases as parquet."""
-    enriched.write.mode("overwrite").parquet(path)
+    """The enriched purchases, saved as a table."""
+    return written(enrich_frame(read_table(spark, folder, PURCHASES)), "enriched-purchases")
 
 
 def purchase_checks() -> list[tuple[str, Column]]:
@@ -138,13 +131,13 @@ def passing_rows(purchases: DataFrame) -> DataFrame:
 
 
 def validate_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    return failed_checks(read_table(spark, folder, PURCHASES))
+    """The failed checks; see :func:`checked_purchases`."""
+    return checked_purchases(read_table(spark, folder, PURCHASES))[0]
 
 
-def quarantine_purchases(purchases: DataFrame, quarantine_path: str, clean_path: str) -> None:
-    """Write the failed checks to a quarantine table and the passing rows on."""
-    failed_checks(purchases).write.mode("overwrite").parquet(quarantine_path)
-    passing_rows(purchases).write.mode("overwrite").parquet(clean_path)
+def checked_purchases(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The failed checks, saved as a quarantine table, and the passing rows, saved unchanged."""
+    return written(failed_checks(purchases), "quarantined-purchases"), written(passing_rows(purchases), "passed-purchases")
 
 
 def purchase_group_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,14 @@ def csv_scan(
     )
 
 
+def through_file(df: DataFrame, path: str, **options) -> DataFrame:
+    """Save a table as comma-separated text in the new folder ``path`` and read it from there."""
+    csv_sink(df, path, mode="error", **options)
+    first = list(options.get("first", ()))
+    schema = df.select(*first, *[c for c in df.columns if c not in first]).schema
+    return csv_scan(df.sparkSession, path, schema, sep=",", null_tokens=[]).select(*df.columns)
+
+
 def csv_sink(
     df: DataFrame,
     path: str,
