@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.llm.components import connected_components
@@ -142,7 +142,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id: str, text: str, size: i
     needed = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("t")).join(needed, "id", "left_semi")
     sets = saved(texts.dropDuplicates(["id"]).select("id", whole("t").alias("s")), "sets")
-    both = pairs.join(sets.select(F.col("id").alias("x"), F.col("s").alias("sx")), "x").join(sets.select(F.col("id").alias("y"), F.col("s").alias("sy")), "y")
+    both = pairs
+    for side in "xy":  # each side moves only the sets that it needs
+        own = sets.join(pairs.select(F.col(side).alias("id")).distinct(), "id", "left_semi")
+        both = both.join(own.select(F.col("id").alias(side), F.col("s").alias(f"s{side}")), side)
     return both.filter(similar("sx", "sy")).select("x", "y")
 
 
@@ -161,9 +164,16 @@ def sure_shared(n: Column, m: Column, least: float) -> Column:
 
 
 def between_classes(entries: DataFrame) -> DataFrame:
-    """The entries whose shingle stands in heads of more than one class."""
-    found = entries.groupBy("s").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi").select("s")
-    return entries.join(saved(found, "shared-shingles"), "s", "left_semi")
+    """The entries whose shingle stands in heads of more than one class.
+
+    There are ``COMMON`` common shingles at most, so those that qualify are sent to all
+    tasks.  The others are in few heads each: their entries meet, once."""
+    common = F.col("at") >= F.col("rare")
+    found = entries.filter(common).groupBy("s").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).filter("lo < hi").select("s")
+    often = entries.filter(common).join(F.broadcast(saved(found, "shared-shingles")), "s", "left_semi")
+    own = Window.partitionBy("s")
+    seldom = entries.filter(~common).withColumns({"lo": F.min("c").over(own), "hi": F.max("c").over(own)}).filter("lo < hi")
+    return often.unionByName(seldom.drop("lo", "hi"))
 
 
 def pairs_between(entries: DataFrame, least: float) -> DataFrame:
@@ -202,8 +212,9 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", size:
 
     # What is left lies between classes, on shingles that documents of two classes share.
     block = F.floor(F.log(F.col("n")) / math.log(1 / least) + 1e-9).cast("int").alias("block")
-    entries = sets.join(known, "x", "left").select("x", "n", F.coalesce("c", "x").alias("c"), block, F.posexplode("head").alias("at", "s"))
-    entries = saved(between_classes(entries), "entries")
+    classes = saved(sets.join(known, "x", "left").select("x", F.coalesce("c", "x").alias("c"), "n", "rare", "head"), "heads-of-classes")
+    entries = between_classes(classes.select("x", "c", "rare", F.posexplode("head").alias("at", "s")))
+    entries = saved(entries.join(classes.select("x", "n", block), "x").select("x", "n", "c", "block", "at", "s"), "entries")
     rest = saved(pairs_between(entries, least), "pairs")
     links = links.union(similar_pairs(rest, docs, id, text, size, least))
     known = connected_components(links, "x", "y").select(F.col("node").alias("x"), F.col("component").alias("c"))
