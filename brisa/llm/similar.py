@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.llm.components import connected_components
-from brisa.llm.store import saved
+from brisa.llm.store import RUNTIME_FILTER, saved
 from brisa.llm.texts import by_text, mix, pieces, windows, words
 from brisa.sources.tables import table_path
 
@@ -125,23 +125,31 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id: str, text: str, size: i
         for batch in batches:
             sets = []
             for rows, doc, value in shingle_sets(batch, size):
+                # Six bytes of each hash tell the shingles of two documents apart.
+                value = np.ascontiguousarray(value[:, None].view(np.uint8)[:, 2:])
                 sets += [part.tobytes() for part in np.split(value, np.cumsum(np.bincount(doc, minlength=rows))[:-1])]
             yield pa.array(sets, pa.binary())
 
+    def hashes(value: pa.Scalar) -> np.ndarray:
+        kept = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, 6)
+        return np.pad(kept, ((0, 0), (2, 0))).view(np.uint64).ravel()
+
     @F.arrow_udf("boolean")
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
             out = []
             for x, y in zip(left, right):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = (hashes(v) for v in (x, y))
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 out.append(shared >= least * (len(both) - shared) - 1e-9)
             yield pa.array(out, pa.bool_())
 
-    needed = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+    # The condition on their pairs makes Spark filter the texts by these ids before it moves them.
+    needed = pairs.select(F.explode(F.array("x", "y")).alias("id")).groupBy("id").agg(F.count("*").alias("pairs"))
+    needed = saved(needed, "compared").filter("pairs > 0")
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("t")).join(needed, "id", "left_semi")
-    sets = saved(texts.dropDuplicates(["id"]).select("id", whole("t").alias("s")), "sets")
+    sets = saved(texts.dropDuplicates(["id"]).select("id", whole("t").alias("s")), "sets", RUNTIME_FILTER)
     both = pairs
     for side in "xy":  # each side moves only the sets that it needs
         own = sets.join(pairs.select(F.col(side).alias("id")).distinct(), "id", "left_semi")

@@ -15,17 +15,28 @@ from brisa.session import fresh_path
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+#: Lets Spark filter a table of any size by the keys that a join will find, before it is moved.
+RUNTIME_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+}
+
+
+def saved(df: DataFrame, label: str, settings: dict[str, str] = {}) -> DataFrame:
     """Write a table once to the shared work folder and read it from there, so
     that later steps neither recompute it nor depend on the executors that did.
-    What was shuffled to make it is deleted once it is written."""
+    What was shuffled to make it is deleted once it is written.  ``settings`` of the
+    session hold while it is written."""
     spark = df.sparkSession
-    path, before = fresh_path(spark, label), spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    path, settings = fresh_path(spark, label), {SHUFFLE_CLEANUP: "true"} | settings
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
