@@ -1,11 +1,11 @@
-"""One spelling for names that differ only in case, white space or Unicode form."""
+"""One spelling for names and words that differ only in case, white space or Unicode form."""
 
 from __future__ import annotations
 
 import unicodedata
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brisa.session import ship_with_tasks
@@ -27,3 +27,13 @@ def with_one_spelling(df: DataFrame, col: str, into: str) -> DataFrame:
 
     known = df.where(F.col(col).isNotNull()).select(F.col(col).alias("__raw")).distinct().withColumn(into, spelled("__raw"))
     return df.drop(into).join(known, F.col(col) == F.col("__raw"), "left").drop("__raw")
+
+
+def composed(text: Column) -> Column:
+    """A text in composed Unicode form.  Only texts beyond ASCII pass through Python."""
+
+    @F.arrow_udf("string")
+    def normal(texts: pa.Array) -> pa.Array:
+        return pa.array([t and unicodedata.normalize("NFC", t) for t in texts.to_pylist()], pa.string())
+
+    return F.coalesce(normal(F.when(text.rlike(r"[^\x00-\x7F]"), text)), text)

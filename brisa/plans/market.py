@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from brisa.functions.names import with_one_spelling
 from brisa.functions.statistics import chi_squared_tail
 from brisa.operators.geo import within_distance
-from brisa.operators.impute import repair_room_counts
+from brisa.operators.impute import ENTIRE_HOME, HOTEL_ROOM, PRIVATE_ROOM, SHARED_ROOM, repair_room_counts
+from brisa.operators.profile import quartile_fences
 from brisa.operators.ranks import rows_below
 from brisa.operators.regression import cross_products, inflation_factors
+from brisa.operators.relational import attach_groups, with_scalars
 from brisa.plans.listings import cast_counts, listings
 from brisa.session import ship_with_tasks
 from brisa.sources.tables import GUEST_REVIEWS, LISTINGS, REVIEWS, read_table, written
@@ -172,6 +174,45 @@ def listing_vif(spark: SparkSession, folder: str) -> DataFrame:
     return attribute_inflation(listings(spark, folder))
 
 
+MODEL_ATTRIBUTES = ("accommodates", "minimum_nights", "bathrooms", "bedrooms", "beds", "reviews")
+ROOM_FLAGS = {"is_entire_home": ENTIRE_HOME, "is_private_room": PRIVATE_ROOM, "is_shared_room": SHARED_ROOM, "is_hotel_room": HOTEL_ROOM}
+
+
+def model_table(rows: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Repaired listings as numbers that a price model can learn from: attributes moved to
+    the fences of their quartiles where they lie beyond, then standardised; a flag per room
+    type; and the mean price of the other listings in the neighbourhood, or of all others
+    where it has none.  A listing's own price is in no column but ``price``."""
+    counts = reviews.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("number_of_reviews").alias("reviews"))
+    repaired = cast_counts(repair_room_counts(rows)).drop("reviews").join(counts, "id", "left").fillna(0, ["reviews"])
+    table = written(repaired.select("id", "price", "neighbourhood", "room_type", *[F.col(c).cast("double").alias(c) for c in MODEL_ATTRIBUTES]), "model-attributes")
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in MODEL_ATTRIBUTES])
+    fences = quartile_fences(table.select(F.inline(pairs)), "value", ["attribute"]).select("attribute", "lower_fence", "upper_fence")
+    limits = {attribute: bounds for attribute, *bounds in fences.collect()}
+    bounded = {c: F.when(F.col(c).isNotNull(), F.least(F.greatest(c, F.lit(low)), F.lit(high))) for c, (low, high) in limits.items()}
+    table = table.withColumns(bounded)
+
+    counted = (F.col("price") > 0) & (F.col("price") != PLACEHOLDER)
+    sums = [F.count_if(counted).alias("__n"), F.coalesce(F.sum(F.when(counted, F.col("price"))), F.lit(0.0)).alias("__s")]
+    moments = [m(c).alias(f"__{name}_{c}") for c in MODEL_ATTRIBUTES for name, m in (("mean", F.avg), ("sd", F.stddev_pop))]
+    near = table.where(F.col("neighbourhood").isNotNull()).groupBy("neighbourhood").agg(*sums).withColumnsRenamed({"__n": "__near_n", "__s": "__near_s"})
+    joined = with_scalars(attach_groups(table, near, ["neighbourhood"]), table.agg(*sums, *moments))
+    own = F.coalesce(counted, F.lit(False))
+    others = lambda n, s: F.when(F.col(n) > own.cast("int"), (F.col(s) - F.when(own, F.col("price")).otherwise(0.0)) / (F.col(n) - own.cast("int")))
+    z = lambda c: F.when(F.col(f"__sd_{c}") > 0, (F.col(c) - F.col(f"__mean_{c}")) / F.col(f"__sd_{c}"))
+    return joined.select(
+        "id", "price", *[F.coalesce(z(c), F.lit(0.0)).alias(f"z_{c}") for c in MODEL_ATTRIBUTES],
+        *[F.col("room_type").eqNullSafe(room).cast("int").alias(flag) for flag, room in ROOM_FLAGS.items()],
+        F.coalesce(others("__near_n", "__near_s"), others("__n", "__s")).alias("neighbourhood_price"),
+    )
+
+
+def listing_model_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table for model training, saved."""
+    return written(model_table(listings(spark, folder), read_table(spark, folder, REVIEWS)), "listing-model-table")
+
+
 def listing_review_id_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Ids that only one of the two listing exports knows, with their number of rows."""
     counts = [

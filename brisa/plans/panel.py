@@ -1,11 +1,13 @@
-"""The monthly management panel of the shop's sales."""
+"""The monthly management panel of the shop's sales, and a watch over daily revenue."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.names import with_one_spelling
+from brisa.functions.text import first_token
+from brisa.operators.relational import with_scalars
 from brisa.plans.sales import FILE_ORDER, first_customer_rows
 from brisa.sources.tables import BUYERS, PURCHASES, read_table, written
 
@@ -40,3 +42,35 @@ def panel_frame(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
 def sales_panel_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The panel, saved as a table."""
     return written(panel_frame(read_table(spark, folder, PURCHASES), read_table(spark, folder, BUYERS)), "sales-panel")
+
+
+def unusual_days(purchases: DataFrame, days: int = 56, limit: float = 3.5) -> DataFrame:
+    """Each state's revenue per date against what was usual in the ``days`` dates before:
+    the median of its logarithm, and the median distance from that.  Neither is moved by
+    single odd days.  The first ``days`` dates have nothing to compare with and are left out.
+
+    What is compared are daily sums, so a state is as many rows as there are dates."""
+    state = F.upper(F.regexp_replace(first_token("state"), r"^\s+|\s+$", ""))
+    rows = purchases.where(F.col("sold_at").isNotNull()).dropDuplicates(FILE_ORDER).select(state.alias("state"), F.to_date("sold_at").alias("day"), "price")
+    daily = written(rows.where("state != ''").groupBy("state", "day").agg(F.sum("price").alias("revenue")), "state-revenue")
+    span = daily.agg(F.min("day").alias("__first"), F.max("day").alias("__last"))
+    dates = with_scalars(daily.select("state").distinct(), span).select("state", F.explode(F.sequence("__first", "__last")).alias("day"))
+    filled = dates.join(daily, ["state", "day"], "left").withColumn("revenue", F.round(F.coalesce("revenue", F.lit(0.0)), 2))
+    before = Window.partitionBy("state").orderBy("day").rowsBetween(-days, -1)
+    x = F.log1p(F.greatest("revenue", F.lit(0.0)))
+
+    def median(values: Column) -> Column:
+        ordered = F.array_sort(values)
+        return (F.get(ordered, F.lit((days - 1) // 2)) + F.get(ordered, F.lit(days // 2))) / 2
+
+    known = filled.withColumn("x", x).withColumn("past", F.collect_list("x").over(before)).where(F.size("past") == days)
+    usual = known.withColumn("usual", median(F.col("past")))
+    spread = usual.withColumn("spread", median(F.transform("past", lambda p: F.abs(p - F.col("usual")))))
+    score = F.when(F.col("spread") > 0, 0.6745 * (F.col("x") - F.col("usual")) / F.col("spread"))
+    return spread.select(
+        "state", "day", "revenue", F.expm1("usual").alias("expected"), score.alias("score"), F.coalesce(F.abs(score) > limit, F.lit(False)).alias("is_anomaly")
+    )
+
+
+def state_revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return unusual_days(read_table(spark, folder, PURCHASES))
