@@ -3,8 +3,8 @@
 Every run of two words of every text is hashed and joined with the places where
 the same run stands in a licence notice.  A match votes for a diagonal: the text
 position at which the notice would start.  Diagonals a few words apart belong to
-one notice with words added or left out, and a span counts once enough of the
-notice's runs agree.
+one notice with words added or left out, and a span counts once enough different
+runs of the notice agree.
 """
 
 from __future__ import annotations
@@ -59,6 +59,8 @@ def lower_ascii(text: Column) -> Column:
 
 def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """Each two-word run of the templates: its position, its words and how many runs of its template vote."""
+    if any(len(words.split()) > 64 for words in (*phrases, *notices)):
+        raise ValueError("a licence phrase or notice has at most 64 words")
     rows = [{"template": -1, "label": "", "exact": True, "at": 0, "runs": 1, "first": "", "second": ""}]
     for number, (words, label) in enumerate([*phrases.items(), *notices.items()]):
         exact, words = number < len(phrases), words.split()
@@ -86,7 +88,7 @@ def find_licenses(
     ``spans`` lists ``(start, end, label, exact, score)`` in word positions, the
     end exclusive.  Phrases of two or more words count where all their words
     follow one another (``exact``, score 1).  A notice counts where ``share`` of
-    its runs agree on a start, give or take ``slack`` words from one run to the
+    its different runs agree on a start, give or take ``slack`` words from one run to the
     next; the score is that share.
 
     One row comes back for each input row, also for repeated ids.  Null and empty
@@ -106,13 +108,15 @@ def find_licenses(
         runs.withColumn("run", F.xxhash64("a", "b"))
         .join(F.broadcast(known), "run")
         .select(
-            "id", "row", "template", "label", "exact", "runs", "pos", (F.col("pos") - F.col("at")).alias("diagonal"),
+            "id", "row", "template", "label", "exact", "runs", "pos", "at", (F.col("pos") - F.col("at")).alias("diagonal"),
             ((F.col("a") == F.col("first")) & (F.col("b") == F.col("second"))).alias("same"),
         )
         .repartition("row")
     )
+    # A bit for each run of the template, so that a run said again is no new evidence.
+    voted = F.when(F.col("same"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).otherwise(F.lit(0).cast("long"))
     diagonals = votes.groupBy("row", "id", "template", "label", "exact", "runs", "diagonal").agg(
-        F.count_if("same").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last")
+        F.bit_or(voted).alias("voted"), F.min("pos").alias("first"), F.max("pos").alias("last")
     )
     # Phrases stand on one diagonal; neighbouring diagonals of a notice are joined.
     along = Window.partitionBy("row", "template").orderBy("diagonal")
@@ -121,8 +125,8 @@ def find_licenses(
         diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("band", F.sum("apart").over(along))
         .groupBy("row", "id", "template", "label", "exact", "runs", "band")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), (F.max("last") + 2).alias("end"))
-        .withColumn("score", F.least(F.lit(1.0), F.col("votes") / F.col("runs")))
+        .agg(F.bit_count(F.bit_or("voted")).alias("votes"), F.min("first").alias("start"), (F.max("last") + 2).alias("end"))
+        .withColumn("score", F.col("votes") / F.col("runs"))
         .filter(F.col("score") >= F.when(F.col("exact"), F.lit(1.0)).otherwise(F.lit(share)))
     )
     is_end = F.col("template") == -1
