@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brisa.functions.names import with_one_spelling
@@ -27,33 +29,46 @@ PLACEHOLDER = 99999
 VIF_ATTRIBUTES = ("accommodates", "bathrooms", "bedrooms", "beds", "minimum_nights", "latitude", "longitude")
 
 
+def prices_around(places: pa.Table, priced: pa.Table, pairs: Iterator[tuple[int, np.ndarray]]) -> pa.Table:
+    """Per place and price: the number of listings around, their median price and how many
+    are cheaper.  ``priced`` ascends by price, and ``n`` listings share a row of it.  The
+    listing that asks is not counted."""
+    price, n, own = priced["price"].to_numpy(), priced["n"].to_numpy(), places["price"].to_numpy()
+    below = np.searchsorted(price, own)
+    counts, medians = np.zeros((2, len(own)), np.int64), np.full(len(own), np.nan)
+    for row, near in pairs:
+        upto = np.append(0, np.cumsum(n[near]))
+        cheaper = upto[np.searchsorted(near, below[row])]
+        asking = own[row] == own[row]
+        total = upto[-1] - asking
+        counts[:, row] = total, cheaper
+        if total:
+            # The listing itself stands right after what is cheaper, and is passed over.
+            middle = np.array([(total - 1) // 2, total // 2])
+            middle += asking & (middle >= cheaper)
+            medians[row] = price[near[np.searchsorted(upto, middle, side="right") - 1]].mean()
+    found = places.select([*SPOT, "price"])
+    for name, values in (("n_nearby", counts[0]), ("median_nearby", medians), ("n_cheaper", counts[1])):
+        found = found.append_column(name, pa.array(values, from_pandas=True))
+    return found
+
+
 def nearby_prices(rows: DataFrame, metres: float = 500) -> DataFrame:
     """Each listing with the prices of the same room type within ``metres``.
 
-    Prices are counted per spot before the join, and neighbours are gathered once per
-    spot, so many listings at one point cost one row each and no pair of them is built.
-    What a spot holds are the distinct prices around it."""
-    located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    spots = located.select(*SPOT).distinct()
-    priced = located.where(F.col("price").isNotNull()).groupBy(*SPOT, F.col("price").alias("near")).agg(F.count(F.lit(1)).alias("n"))
-    counts = within_distance(spots, priced, metres, same=["room_type"]).groupBy(*SPOT, "near").agg(F.sum("n").alias("n"))
-    upto = F.sum("n").over(Window.partitionBy(*SPOT).orderBy("near"))
-    around = counts.withColumn("upto", upto).groupBy(*SPOT).agg(F.array_sort(F.collect_list(F.struct("near", "upto"))).alias("around"))
-    joined = rows.join(around, SPOT, "left").withColumn("around", F.coalesce("around", F.array().cast("array<struct<near:double,upto:bigint>>")))
-    last = lambda prices: F.coalesce(F.try_element_at(prices, F.lit(-1)).upto, F.lit(0))
-    own = F.col("price").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    cheaper = last(F.filter("around", lambda p: p.near < F.col("price")))
-    counted = joined.withColumns({"n_nearby": last(F.col("around")) - own.cast("int"), "__cheaper": cheaper})
-
-    def at(place: Column) -> Column:
-        # The listing itself stands right after what is cheaper, and is passed over.
-        place = place + (own & (place >= F.col("__cheaper"))).cast("int")
-        return F.get(F.filter("around", lambda p: p.upto > place), F.lit(0)).near
-
-    middle = (at(F.expr("(n_nearby - 1) div 2")) + at(F.expr("n_nearby div 2"))) / 2
-    return counted.select(
-        "id", "price", F.col("n_nearby").cast("long"), F.when(F.col("n_nearby") > 0, middle).alias("median_nearby"),
-        F.when(F.col("price").isNotNull(), F.col("__cheaper")).alias("n_cheaper"),
+    Listings at one point with one price are a single row until the end, so many of them
+    cost no more than one."""
+    located = rows.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & F.col("room_type").isNotNull())
+    places = located.groupBy(*SPOT, "price").agg(F.count(F.lit(1)).alias("n"))
+    returns = "room_type string, latitude double, longitude double, price double, n_nearby bigint, median_nearby double, n_cheaper bigint"
+    around = within_distance(places.drop("n"), places.where(F.col("price").isNotNull()), metres, ["room_type"], "price", prices_around, returns)
+    around = around.withColumnsRenamed({c: f"__{c}" for c in (*SPOT, "price")})
+    same = F.col("price").eqNullSafe(F.col("__price"))
+    for c in SPOT:
+        same = same & (F.col(c) == F.col(f"__{c}"))
+    return rows.join(around, same, "left").select(
+        "id", "price", F.coalesce("n_nearby", F.lit(0)).alias("n_nearby"), "median_nearby",
+        F.when(F.col("price").isNotNull(), F.coalesce("n_cheaper", F.lit(0))).alias("n_cheaper"),
     )
 
 

@@ -3,10 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from brisa.functions.statistics import chi_squared_tail
+from brisa.operators.geo import within_distance
 from brisa.operators.ranks import rows_below
 from brisa.operators.regression import inflation_factors
 from brisa.plans import market
@@ -101,3 +103,30 @@ def test_inflation_factors():
 def test_vif_of_listings(spark, small_dir):
     rows = market.listing_vif(spark, small_dir).collect()
     assert len(rows) == 7 and len({r.n for r in rows}) == 1 and all(r.vif >= 1 for r in rows)
+
+
+def test_dense_listings_are_counted_where_they_are_found(spark):
+    random = np.random.default_rng(9)
+    places = np.column_stack([-22.9 + random.normal(0, 0.004, 2500), -43.2 + random.normal(0, 0.004, 2500)])
+    prices = random.integers(50, 300, 2500).astype(float)
+    rows = [(i, "r", None, None if i % 9 == 0 else float(prices[i]), *map(float, places[i]), *[None] * 5) for i in range(2500)]
+    found = {r.id: r for r in market.nearby_prices(spark.createDataFrame(rows, LISTING)).collect()}
+    lat, lon = np.radians(places).T
+    priced = np.arange(2500) % 9 > 0
+    for i in range(0, 2500, 7):
+        part = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat) * np.cos(lat[i]) * np.sin((lon - lon[i]) / 2) ** 2
+        others = prices[priced & (2 * 6_371_000 * np.arcsin(np.sqrt(part)) <= 500) & (np.arange(2500) != i)]
+        cheaper = (others < prices[i]).sum() if priced[i] else None
+        assert (found[i].n_nearby, found[i].median_nearby, found[i].n_cheaper) == (len(others), np.median(others), cheaper)
+
+
+def test_pairs_within_a_distance_are_no_rows(spark):
+    def counted(left, right, pairs):
+        assert right["v"].to_pylist() == sorted(right["v"].to_pylist())
+        return pa.table({"pairs": [sum(len(near) for _, near in pairs)]})
+
+    # 2,000 places on a line of 2 km, a metre apart: each has up to 1,001 within 500 metres.
+    metre = math.degrees(1 / 6_371_000)
+    line = spark.range(2000).select(F.lit("a").alias("g"), (F.col("id") * metre).alias("latitude"), F.lit(0.0).alias("longitude"), F.rand(1).alias("v"))
+    found = [r.pairs for r in within_distance(line, line, 500.5, ["g"], "v", counted, "pairs long").collect()]
+    assert sum(found) == sum(min(i, 500) + min(1999 - i, 500) + 1 for i in range(2000)) and len(found) < 10
