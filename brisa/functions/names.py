@@ -19,14 +19,15 @@ def one_spelling(name: str | None) -> str | None:
 
 
 def with_one_spelling(df: DataFrame, col: str, into: str) -> DataFrame:
-    """Add ``into``: the one spelling of ``col``.  Only distinct values are normalised."""
+    """Add ``into``: the one spelling of ``col``.  Each value is normalised once per batch
+    of rows, and no row is moved."""
 
     @F.arrow_udf("string")
     def spelled(names: pa.Array) -> pa.Array:
-        return pa.array([one_spelling(n) for n in names.to_pylist()], pa.string())
+        coded = names.dictionary_encode()
+        return pa.array([one_spelling(n) for n in coded.dictionary.to_pylist()], pa.string()).take(coded.indices)
 
-    known = df.where(F.col(col).isNotNull()).select(F.col(col).alias("__raw")).distinct().withColumn(into, spelled("__raw"))
-    return df.drop(into).join(known, F.col(col) == F.col("__raw"), "left").drop("__raw")
+    return df.withColumn(into, spelled(col))
 
 
 def composed(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brisa.functions.names import with_one_spelling
-from brisa.functions.text import first_token
+from brisa.functions.text import first_token, replace_values
 from brisa.operators.relational import with_scalars
 from brisa.plans.sales import FILE_ORDER, first_customer_rows
 from brisa.sources.tables import BUYERS, PURCHASES, read_table, written
@@ -14,25 +14,56 @@ from brisa.sources.tables import BUYERS, PURCHASES, read_table, written
 DIMENSIONS = ("brand", "channel", "state", "department", "segment")
 
 
+def panel_rows(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Dated purchase rows with the one spelling of every dimension's value."""
+    rows = purchases.where(F.col("sold_at").isNotNull()).select(
+        F.to_date(F.trunc("sold_at", "month")).alias("month"), "purchase_id", "customer_id", *FILE_ORDER, "price",
+        (F.col("price_with_freight") - F.col("price")).alias("freight"), "brand", "channel", first_token("state").alias("state"), "department",
+    )
+    for name in ("brand", "channel", "state", "department"):
+        rows = with_one_spelling(rows, name, name)
+    rows = rows.withColumn("channel", replace_values("channel", {"MOBIL": "MOBILE"}))
+    firsts = first_customer_rows(buyers.select("customer_id", "segment", *FILE_ORDER)).where(F.col("customer_id").isNotNull())
+    return rows.join(with_one_spelling(firsts.select("customer_id", "segment"), "segment", "segment"), "customer_id", "left")
+
+
+def entry(dimension: str, value: Column, **measures: Column) -> Column:
+    return F.struct(F.lit(dimension).alias("dimension"), value.cast("string").alias("value"), *[m.alias(name) for name, m in measures.items()])
+
+
+def different(rows: str, **measures: Column) -> Column:
+    """An entry for the total, and one for every different value that an array of rows has
+    in each dimension."""
+    of = lambda d: F.transform(F.array_distinct(F.col(f"{rows}.{d}")), lambda value: entry(d, value, **measures))
+    return F.concat(F.array(entry("total", F.lit(None), **measures)), *map(of, DIMENSIONS))
+
+
 def panel_frame(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """One row per month, dimension and value, and per month in total.
 
-    Each row counts under its five dimensions and the total in one pass.  Purchases and
-    customers are reduced to one row per value before they are counted."""
-    rows = purchases.where(F.col("sold_at").isNotNull()).dropDuplicates(FILE_ORDER)
-    segments = first_customer_rows(buyers).where(F.col("customer_id").isNotNull()).select("customer_id", "segment")
-    rows = rows.join(segments, "customer_id", "left").withColumn("state", F.substring_index("state", ",", 1))
-    value = lambda name, raw: F.struct(F.lit(name).alias("dimension"), raw.alias("raw"))
-    values = F.array(value("total", F.lit(None).cast("string")), *[value(d, F.col(d)) for d in DIMENSIONS])
-    long = rows.select(
-        F.to_date(F.trunc("sold_at", "month")).alias("month"), "purchase_id", "customer_id", "price", (F.col("price_with_freight") - F.col("price")).alias("freight"),
-        F.explode(values).alias("d"),
-    ).select("month", "d.dimension", "d.raw", "purchase_id", "customer_id", "price", "freight")
-    named = with_one_spelling(long, "raw", "value")
-    fixed = F.when((F.col("dimension") == "channel") & (F.col("value") == "MOBIL"), "MOBILE").otherwise(F.col("value"))
-    panel = named.withColumn("value", fixed).groupBy("month", "dimension", "value").agg(
-        F.count_distinct("purchase_id").alias("purchases"), F.count_distinct("customer_id").alias("customers"),
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(name) for c, name in (("price", "revenue"), ("freight", "freight"))],
+    A row is moved once to its customer and once to its purchase, not once per dimension:
+    what is distinct is counted from the different values that a customer or a purchase has
+    in a month.  Copies of a row agree in all columns, so they meet at their purchase."""
+    rows = panel_rows(purchases, buyers)
+    by = ["month", "dimension", "value"]
+
+    buying = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "month").agg(F.collect_set(F.struct(*DIMENSIONS)).alias("seen"))
+    customers = buying.select("month", F.inline(different("seen", customers=F.lit(1)))).groupBy(by).agg(F.sum("customers").alias("customers"))
+
+    once = rows.drop("customer_id").repartition("purchase_id").distinct()
+    lines = once.groupBy("purchase_id", "month", *DIMENSIONS).agg(F.sum("price").alias("revenue"), F.sum("freight").alias("freight"))
+    bought = lines.groupBy("purchase_id", "month").agg(F.collect_list(F.struct(*DIMENSIONS, "revenue", "freight")).alias("lines"))
+    nothing = F.lit(None).cast("double")
+    counted = different("lines", purchases=F.lit(1), revenue=nothing, freight=nothing)
+
+    def amounts(line: Column) -> Column:
+        measures = {"purchases": F.lit(0), "revenue": line.revenue, "freight": line.freight}
+        return F.array(entry("total", F.lit(None), **measures), *[entry(d, line[d], **measures) for d in DIMENSIONS])
+
+    sums = bought.select("month", F.inline(F.concat(counted, F.flatten(F.transform("lines", amounts))))).groupBy(by).agg(*[F.sum(c).alias(c) for c in ("purchases", "revenue", "freight")])
+
+    panel = sums.unionByName(customers, allowMissingColumns=True).groupBy(by).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("purchases", "customers", "revenue", "freight")]
     )
     before = Window.partitionBy("dimension", "value").orderBy("month")
     follows = F.lag("month").over(before) == F.add_months("month", -1)
