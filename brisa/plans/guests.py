@@ -15,7 +15,7 @@ def review_words(reviews: DataFrame) -> DataFrame:
     """``listing_id, words``: the distinct words of every review that has one, in composed
     Unicode form and lower case.  A review delivered twice counts once."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(composed(F.col("comments"))), F.lit(r"(\p{L}+)")))
-    once = reviews.where(F.col("comments").isNotNull()).dropDuplicates(["review_id"])
+    once = reviews.where(F.col("comments").isNotNull()).repartition("review_id").dropDuplicates(["review_id"])
     return once.select("listing_id", words.alias("words")).where(F.size("words") > 0)
 
 
@@ -72,12 +72,12 @@ def estimated_ratings(reviews: DataFrame, summaries: DataFrame, least: int = 100
     if means[0] < least:
         return rated.select("listing_id", "rating", F.lit(None).cast("double").alias("predicted_rating"))
 
-    counts = words.select("listing_id", F.explode("words").alias("word")).groupBy("listing_id", "word").agg(F.count(F.lit(1)).alias("c"))
-    shares = counts.join(rated, "listing_id").select("listing_id", "part", "rating", "word", (F.col("c") / F.col("n")).alias("share"))
-    shares = written(shares, "word-shares")
+    # A share is a sum over reviews, so they are added up without a table of every listing's words.
+    known = written(words.join(rated, "listing_id"), "rated-words")
+    said = known.select("listing_id", "part", "rating", (1 / F.col("n")).alias("share"), F.explode("words").alias("word"))
     above = lambda p: F.coalesce(F.sum(F.col("share") * (within(p, "rating") - F.lit(means[1 + p]))), F.lit(0.0))
-    weights = shares.groupBy("word").agg(*[above(p).alias(f"w{p}") for p in PARTS])
-    scores = attach_groups(shares, weights, ["word"]).groupBy("listing_id", "part", "rating").agg(*[F.sum(F.col("share") * F.col(f"w{p}")).alias(f"s{p}") for p in PARTS])
+    weights = written(said.groupBy("word").agg(*[above(p).alias(f"w{p}") for p in PARTS]), "word-weights")
+    scores = attach_groups(said, weights, ["word"]).groupBy("listing_id", "part", "rating").agg(*[F.sum(F.col("share") * F.col(f"w{p}")).alias(f"s{p}") for p in PARTS])
     scores = written(scores, "word-scores")
 
     ways = [(weighed, fitted) for weighed in PARTS for fitted in PARTS if weighed != fitted]

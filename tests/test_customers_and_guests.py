@@ -126,3 +126,22 @@ def test_model_table_of_few_listings(spark):
     (row,) = market.model_table(one, none).collect()
     assert row.neighbourhood_price is None and row.z_beds == row.z_reviews == 0 and row.is_hotel_room == 0
     assert market.model_table(one.limit(0), none).count() == 0
+
+
+def test_rating_model_stores_reviews_and_words_but_not_each_listings_words(spark, monkeypatch):
+    # Made-up reviews of 150 listings, each with 20 of 60 words.
+    letters = "abcdefghijklmnopqrst"
+    reviews = [(i, i % 150, " ".join(f"{c}{'xyz'[i % 3]}" for c in letters)) for i in range(450)]
+    ratings = [(i, float(1 + i % 5)) for i in range(150)]
+    stored = {}
+
+    def counted(df, label, write=guests.written):
+        table = write(df, label)
+        stored[label] = table.count()
+        return table
+
+    monkeypatch.setattr(guests, "written", counted)
+    found = guests.estimated_ratings(
+        spark.createDataFrame(reviews, "review_id long, listing_id long, comments string"), spark.createDataFrame(ratings, "id long, review_scores_rating double")
+    )
+    assert found.count() == 150 and stored and max(stored.values()) <= 450
